@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import split_tokens
 from marquee.functions.udfs import register_functions
-from marquee.session import unique_name, work_path
+from marquee.session import ensure_checkpoint_dir, unique_name, work_path
 from marquee.sinks.files import write_delimited_text
 from marquee.sources.tables import load
 
@@ -124,6 +124,7 @@ def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     The counts are checkpointed to the shared folder first, so the text write and the
     returned DataFrame reuse one computation.
     """
+    ensure_checkpoint_dir(spark)
     counts = word_count(_lines(spark, tables_dir)).checkpoint(eager=True)
     write_word_counts(counts, work_path(spark, "word_count_text"))
     return counts
