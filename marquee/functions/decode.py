@@ -6,7 +6,9 @@ feed both the good-rows output and a quarantine of the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import parse_integer
@@ -22,19 +24,28 @@ def _escape(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\-" else ch for ch in sep)
 
 
-def play_message_columns(value: str = "value") -> list[Column]:
-    """Decode ``session::movie::user::ts_ms`` player messages.
-
-    A message is well-formed when it has at least four fields and fields 1-3 are
-    integers once surrounding spaces are stripped; later fields are ignored.
-    """
-    f = split_fields(value, "::")
+def _play_fields(f: Column) -> Column:
     movie = parse_integer(F.get(f, 1))
     user = parse_integer(F.get(f, 2))
     ts_ms = parse_integer(F.get(f, 3))
     valid = (F.size(f) >= 4) & movie.isNotNull() & user.isNotNull() & ts_ms.isNotNull()
-    return [F.get(f, 0).alias("session"), movie.alias("movie_id"), user.alias("user_id"),
-            ts_ms.alias("ts_ms"), F.coalesce(valid, F.lit(False)).alias("valid")]
+    return F.struct(F.get(f, 0).alias("session"), movie.alias("movie_id"), user.alias("user_id"),
+                    ts_ms.alias("ts_ms"), F.coalesce(valid, F.lit(False)).alias("valid"))
+
+
+def decode_play_messages(messages: DataFrame, keep: Sequence[str], value: str = "value") -> DataFrame:
+    """Decode ``session::movie::user::ts_ms`` player messages into typed columns.
+
+    A message is well-formed when it has at least four fields and fields 1-3 are
+    integers once surrounding spaces are stripped; later fields are ignored. The
+    output has the ``keep`` columns, then session, movie_id, user_id, ts_ms and ``valid``.
+
+    The message is split once and its fields are read through a lambda over that one
+    array; a plain projection would let a later filter on ``valid`` be pushed below it
+    and repeat the split (a regular-expression split) for every field it tests.
+    """
+    split_once = F.transform(F.array(split_fields(value, "::")), _play_fields)
+    return messages.select(*keep, F.inline(split_once))
 
 
 def people_line_columns(line: str = "line") -> list[Column]:

@@ -1,0 +1,20 @@
+"""Input parallelism for CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input read in fewer partitions than the session has cores.
+
+    A small table stored as one file with one row group is scanned by a single task,
+    so per-row parsing before the first shuffle runs on one core. Such an input is
+    redistributed round-robin over the default parallelism. A large input already
+    spans many partitions and is returned untouched, so no extra shuffle is added at
+    scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from marquee.functions.decode import play_message_columns
+from marquee.functions.decode import decode_play_messages
+from marquee.operators.partitioning import spread_thin_input
 from marquee.operators.windows import assign_sliding_windows
 from marquee.session import ensure_checkpoint_dir, work_path
 from marquee.sinks.files import read_flagged, write_flagged
@@ -35,8 +36,7 @@ POSITION = ["queue_partition", "msg_offset"]
 
 def decode_play_log(play_log: DataFrame) -> DataFrame:
     """Every message with its position, raw value, decoded fields and a ``valid`` flag."""
-    return play_log.select("queue_partition", "msg_offset", "arrival_ts", "value",
-                           *play_message_columns("value"))
+    return decode_play_messages(play_log, ["queue_partition", "msg_offset", "arrival_ts", "value"])
 
 
 def play_events(play_log: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def upsert_play_events(spark: SparkSession, play_log: DataFrame, table_path: str
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, "play_log")
+    return spread_thin_input(load(spark, tables_dir, "play_log"))
 
 
 def run_ingest_play_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

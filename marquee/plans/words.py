@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import split_tokens
 from marquee.functions.udfs import register_functions
+from marquee.operators.partitioning import spread_thin_input
 from marquee.session import ensure_checkpoint_dir, unique_name, work_path
 from marquee.sinks.files import write_delimited_text
 from marquee.sources.tables import load
@@ -115,7 +116,7 @@ def write_word_counts(counts: DataFrame, path: str) -> None:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load(spark, tables_dir, "text_lines")
+    return spread_thin_input(load(spark, tables_dir, "text_lines"))
 
 
 def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.functions.decode import play_message_columns
+from marquee.functions.decode import decode_play_messages
 from marquee.plans.plays import EVENT_KEY, MAX_GAP_MS, SLIDE_MS, WINDOW_MS, viewer_store_entries
 from marquee.sinks.kv import KeyValueClient, write_key_values
 from marquee.streaming.batches import read_batches, run_available, write_batch
@@ -33,8 +33,7 @@ DEFAULT_LATE_MS = 4 * 3600 * 1000
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
-    return messages.select("queue_partition", "msg_offset", "arrival_ts", "value",
-                           *play_message_columns("value"))
+    return decode_play_messages(messages, ["queue_partition", "msg_offset", "arrival_ts", "value"])
 
 
 def window_measures(messages: DataFrame, movie_id: int, window_ms: int = WINDOW_MS,
