@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import strip_control
+from marquee.functions.decode import split_fields
 from marquee.operators.aggregates import sorted_values_list
 from marquee.operators.joins import broadcast_if_bounded, lookup_join, semi_join
 from marquee.operators.ranking import sort_rows, top_k, top_k_per_group
@@ -245,6 +246,29 @@ def approx_movie_audience_size(ratings: DataFrame, rsd: float = 0.01) -> DataFra
         F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users"))
 
 
+def movie_genres(movies: DataFrame) -> DataFrame:
+    """Distinct (movie_id, genre) pairs from the '|'-separated genre lists of every
+    listing of a movie; a movie without genres has no pair."""
+    return (movies.where(F.col("genres").isNotNull())
+            .select("movie_id", F.explode(split_fields("genres", "|")).alias("genre"))
+            .distinct())
+
+
+def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre: rating rows, rated rows, distinct raters and mean rating of its movies.
+
+    A rating counts once for each genre of its movie. The genre pairs come from the
+    fixed-size catalog and are broadcast behind a row-count check.
+    """
+    genres = broadcast_if_bounded(movie_genres(movies), MAX_DIMENSION_ROWS, source=movies)
+    return (ratings.select("user_id", "movie_id", "rating").join(genres, "movie_id")
+            .groupBy("genre").agg(
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count("rating").alias("n_rated"),
+                F.count_distinct("user_id").alias("n_users"),
+                F.avg("rating").alias("avg_rating")))
+
+
 # ---------------------------------------------------------------------------------------
 # Runners over a folder of input tables.
 
@@ -345,6 +369,10 @@ def run_scaled_even_ratings(spark: SparkSession, tables_dir: str, factor: int =
     return scaled_even_ratings(_t(spark, tables_dir, "ratings"), factor)
 
 
+def run_genre_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return genre_rating_summary(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
+
+
 def run_approx_movie_audience_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_movie_audience_size(_t(spark, tables_dir, "ratings"))
 
@@ -487,3 +515,11 @@ SCALED_EVEN_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, CAST(rating * 5 AS INT) AS scaled FROM ratings
 WHERE rating % 2 = 0
 """
+
+GENRE_RATING_SUMMARY_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre
+           FROM movies WHERE genres IS NOT NULL)
+SELECT g.genre, count(*) AS n_rows, count(r.rating) AS n_rated,
+       count(DISTINCT r.user_id) AS n_users, avg(r.rating) AS avg_rating
+FROM ratings r JOIN g USING (movie_id) GROUP BY g.genre
+"""

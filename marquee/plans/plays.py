@@ -94,6 +94,18 @@ def sliding_window_play_times(play_log: DataFrame, movie_id: int = DEFAULT_MOVIE
             .agg(F.sort_array(F.collect_list("ts_ms")).alias("times")))
 
 
+def play_session_summary(play_log: DataFrame) -> DataFrame:
+    """Per viewing session: its user (the least, should a token be reused), distinct
+    movies, distinct events and first and last event time; redeliveries count once."""
+    events = play_events(play_log).select(*EVENT_KEY).distinct()
+    return events.groupBy("session").agg(
+        F.min("user_id").alias("user_id"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.min("ts_ms").alias("first_ts_ms"),
+        F.max("ts_ms").alias("last_ts_ms"))
+
+
 def viewer_store_entries(viewers: DataFrame) -> DataFrame:
     """Key-value entries ``<user_id>_<window_end_ms>`` -> mean gap, deterministic per
     viewer and window so that rewriting an entry is harmless."""
@@ -198,6 +210,10 @@ def run_sliding_window_play_times(spark: SparkSession, tables_dir: str) -> DataF
     return sliding_window_play_times(_log(spark, tables_dir))
 
 
+def run_play_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return play_session_summary(_log(spark, tables_dir))
+
+
 def run_viewer_gap_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every viewer entry to a folder-backed key-value store and return its contents."""
     folder = work_path(spark, "viewer_gap_store")
@@ -264,3 +280,9 @@ SELECT CAST(user_id AS VARCHAR) || '_' || CAST(window_end_ms AS VARCHAR) AS stor
        CAST(avg_gap_ms AS VARCHAR) AS store_value
 FROM ({ACTIVE_VIEWERS_SQL})
 """
+
+PLAY_SESSION_SUMMARY_SQL = f"""
+SELECT session, min(user_id) AS user_id, count(DISTINCT movie_id) AS n_movies, count(*) AS n_events,
+       min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
+FROM (SELECT DISTINCT session, movie_id, user_id, ts_ms FROM ({PLAY_EVENTS_SQL})) GROUP BY session
+"""

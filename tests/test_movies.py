@@ -27,6 +27,7 @@ CASES = [
     (M.run_latest_rating_per_user, M.LATEST_RATING_PER_USER_SQL, False),
     (M.run_normalized_users, M.NORMALIZED_USERS_SQL, False),
     (M.run_scaled_even_ratings, M.SCALED_EVEN_RATINGS_SQL, False),
+    (M.run_genre_rating_summary, M.GENRE_RATING_SUMMARY_SQL, False),
 ]
 
 
