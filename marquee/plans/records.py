@@ -78,7 +78,8 @@ def ratings_text_roundtrip(spark: SparkSession, ratings: DataFrame, path: str) -
     return read_delimited(spark, path, "::", RATINGS_DDL)
 
 
-def validate_ratings(spark: SparkSession, ratings: DataFrame, database: str) -> DataFrame:
+def validate_ratings(spark: SparkSession, ratings: DataFrame, database: str,
+                     database_location: str | None = None) -> DataFrame:
     """Split ratings into valid rows and rejected rows with a reason, in one pass.
 
     Rows are written once to ``<database>.rating_checks`` partitioned by ``outcome``
@@ -87,7 +88,7 @@ def validate_ratings(spark: SparkSession, ratings: DataFrame, database: str) ->
     """
     outcome = (F.when(F.col("rating").isNull(), "null_rating")
                 .when(F.col("ts").isNull(), "null_ts").otherwise("valid"))
-    create_database(spark, database)
+    create_database(spark, database, database_location)
     save_table(ratings.select(*RATING_COLUMNS, outcome.alias("outcome")),
                f"{database}.rating_checks", partition_by=("outcome",))
     return (spark.table(f"{database}.rating_checks").where(F.col("outcome") == "valid")
@@ -148,7 +149,9 @@ def run_ratings_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_validate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_ratings(spark, load(spark, tables_dir, "ratings"), unique_name("rating_checks"))
+    database = unique_name("rating_checks")
+    return validate_ratings(spark, load(spark, tables_dir, "ratings"), database,
+                            work_path(spark, database))
 
 
 def run_observed_rating_total(spark: SparkSession, tables_dir: str) -> DataFrame:
