@@ -236,14 +236,17 @@ def scaled_even_ratings(ratings: DataFrame, factor: int = 5) -> DataFrame:
                            (F.col("rating") * F.lit(factor).cast("int")).alias("scaled")))
 
 
-def approx_movie_audience_size(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct raters per movie (HyperLogLog++, relative std. error ``rsd``).
+def approx_movie_audience_size(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct raters per movie from HyperLogLog sketches.
 
-    Each task keeps a fixed-size sketch per movie and only sketches are shuffled, so
-    memory and shuffle volume do not grow with the number of raters.
+    Each task keeps one fixed-size sketch per movie (2^``lg_config_k`` buckets, about
+    0.8% relative standard error at the default, exact for small audiences) and only
+    sketches are shuffled, so memory and shuffle volume do not grow with the number of
+    raters. The sketches are mergeable, so daily sketches can be unioned later.
     """
+    sketch = F.hll_sketch_agg("user_id", lg_config_k)
     return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("est_users"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("est_users"))
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
