@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from marquee.functions.columns import mean_gap
 from marquee.functions.decode import decode_play_messages
 from marquee.operators.partitioning import spread_thin_input
 from marquee.operators.windows import assign_sliding_windows
@@ -69,7 +70,7 @@ def viewer_windows(plays: DataFrame, window_ms: int = WINDOW_MS,
     windowed = assign_sliding_windows(plays, "ts_ms", window_ms, slide_ms)
     return (windowed.groupBy("window_start_ms", "window_end_ms", "user_id")
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.expr("(max(ts_ms) - min(ts_ms)) div count(1)").alias("avg_gap_ms")))
+                 mean_gap("ts_ms").alias("avg_gap_ms")))
 
 
 def active_viewers(play_log: DataFrame, movie_id: int = DEFAULT_MOVIE_ID,
