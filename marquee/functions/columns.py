@@ -81,3 +81,12 @@ def parse_integer(text: ColumnOrName, type_name: str = "bigint") -> Column:
     """
     c = _col(text)
     return F.when(c.rlike(INTEGER_TEXT), F.trim(c).try_cast(type_name))
+
+
+def joined_sorted(value: ColumnOrName, sep: str = "-") -> Column:
+    """Aggregate: a group's non-null strings sorted by code point and joined by ``sep``.
+
+    Gathers the whole group into one list; for groups that can be very large, count
+    (key, value) pairs first and rebuild the text from the pairs instead.
+    """
+    return F.array_join(F.sort_array(F.collect_list(_col(value))), sep)

@@ -51,3 +51,11 @@ def read_json(spark: SparkSession, path: str, schema_ddl: str | None = None) ->
     """JSON lines, with the schema inferred unless one is declared."""
     reader = spark.read.schema(schema_ddl) if schema_ddl else spark.read
     return reader.json(path)
+
+
+def from_rows(spark: SparkSession, rows: list[tuple], schema_ddl: str,
+              partitions: int | None = None) -> DataFrame:
+    """A small local list of rows as a table, optionally spread over ``partitions``.
+    Meant for parameters and lookup lists, not for data that grows."""
+    df = spark.createDataFrame(rows, schema_ddl)
+    return df.repartition(partitions) if partitions else df
