@@ -36,16 +36,35 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
     return decode_play_messages(messages, ["queue_partition", "msg_offset", "arrival_ts", "value"])
 
 
+def movie_events(messages: DataFrame, movie_id: int, late_ms: int = DEFAULT_LATE_MS) -> DataFrame:
+    """Well-formed, de-duplicated play events of one movie with a watermarked event time."""
+    return (decoded_messages(messages).where("valid")
+            .where(F.col("movie_id") == movie_id)
+            .select(*EVENT_KEY, F.timestamp_millis("ts_ms").alias("event_time"))
+            .withWatermark("event_time", f"{late_ms} milliseconds")
+            .dropDuplicates(EVENT_KEY + ["event_time"]))
+
+
+def _sliding(window_ms: int, slide_ms: int):
+    return F.window("event_time", f"{window_ms} milliseconds", f"{slide_ms} milliseconds")
+
+
+def window_play_times(messages: DataFrame, movie_id: int, window_ms: int = WINDOW_MS,
+                      slide_ms: int = SLIDE_MS, late_ms: int = DEFAULT_LATE_MS) -> DataFrame:
+    """Streaming per (window, user) sorted play times; append mode emits each closed window."""
+    events = movie_events(messages, movie_id, late_ms)
+    return (events.groupBy(_sliding(window_ms, slide_ms).alias("window"), "user_id")
+            .agg(F.sort_array(F.collect_list("ts_ms")).alias("times"))
+            .select(F.unix_millis(F.col("window.start")).alias("window_start_ms"),
+                    F.unix_millis(F.col("window.end")).alias("window_end_ms"),
+                    "user_id", "times"))
+
+
 def window_measures(messages: DataFrame, movie_id: int, window_ms: int = WINDOW_MS,
                     slide_ms: int = SLIDE_MS, late_ms: int = DEFAULT_LATE_MS) -> DataFrame:
     """Streaming aggregate per (window, user): least and greatest ts_ms and event count."""
-    events = (decoded_messages(messages).where("valid")
-              .where(F.col("movie_id") == movie_id)
-              .select(*EVENT_KEY, F.timestamp_millis("ts_ms").alias("event_time"))
-              .withWatermark("event_time", f"{late_ms} milliseconds")
-              .dropDuplicates(EVENT_KEY + ["event_time"]))
-    window = F.window("event_time", f"{window_ms} milliseconds", f"{slide_ms} milliseconds")
-    return (events.groupBy(window.alias("window"), "user_id")
+    events = movie_events(messages, movie_id, late_ms)
+    return (events.groupBy(_sliding(window_ms, slide_ms).alias("window"), "user_id")
             .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
                  F.count(F.lit(1)).alias("n")))
 
@@ -81,6 +100,16 @@ def run_active_viewers(spark: SparkSession, messages_stream: DataFrame, out_path
     return run_available(writer, checkpoint)
 
 
+def run_window_play_times(spark: SparkSession, messages_stream: DataFrame, out_path: str,
+                          checkpoint: str, movie_id: int, late_ms: int = DEFAULT_LATE_MS,
+                          window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> StreamingQuery:
+    """Process all available messages, appending closed windows' play-time lists."""
+    times = window_play_times(messages_stream, movie_id, window_ms, slide_ms, late_ms)
+    writer = times.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, out_path, batch_id))
+    return run_available(writer, checkpoint)
+
+
 def run_play_quarantine(spark: SparkSession, messages_stream: DataFrame, out_path: str,
                         checkpoint: str) -> StreamingQuery:
     """Append malformed messages, with raw value and queue position, to a Parquet folder."""

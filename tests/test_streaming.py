@@ -103,3 +103,16 @@ def test_viewer_window_is_emitted_once_with_final_value(spark):
     assert got == [(0, 30000, 1, 0), (40000, 70000, 1, 0)]
     keys = sorted(r.store_key for r in read_folder_store(spark, store_dir).collect())
     assert keys == ["1_30000", "1_70000"]
+
+
+def test_window_play_times_stream(spark):
+    src, out, ck = (work_path(spark, n) for n in ("wsrc", "wout", "wck"))
+    rows = [("s::7::1::20000", 0), ("s::7::1::35000", 1), ("t::7::2::200000", 2)]
+    write_batches(src, [pd.DataFrame({"arrival_ts": [ts(i)], "queue_partition": [0],
+                                      "msg_offset": [i], "value": [v]}) for v, i in rows])
+    stream = replay_files(spark, src, "arrival_ts TIMESTAMP, queue_partition INT, "
+                                      "msg_offset BIGINT, value STRING")
+    viewers.run_window_play_times(spark, stream, out, ck, 7, late_ms=1000)
+    got = sorted((r.window_start_ms, r.user_id, list(r.times))
+                 for r in spark.read.parquet(f"{out}/batch-*").collect())
+    assert got == [(0, 1, [20000]), (20000, 1, [20000, 35000])]
