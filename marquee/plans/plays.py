@@ -14,7 +14,7 @@ movie's sessions spread over windows and users instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -107,6 +107,41 @@ def play_session_summary(play_log: DataFrame) -> DataFrame:
         F.max("ts_ms").alias("last_ts_ms"))
 
 
+def watch_sessions(play_log: DataFrame, max_gap_ms: int = MAX_GAP_MS,
+                   bucket_ms: int = 3_600_000) -> DataFrame:
+    """Gap-based watching sessions per (user, movie): consecutive distinct play times
+    less than ``max_gap_ms`` apart belong to one session.
+
+    Sessions are first found within (user, movie, time bucket) with window functions,
+    so one very active user-movie pair is split over its buckets instead of being
+    sorted in one task. Sessions strictly inside a bucket are final; only the first and
+    last session of each bucket can continue across a bucket edge, and those few rows
+    (at most two per bucket) are chained in a second gaps-and-islands pass.
+    """
+    key = ["user_id", "movie_id"]
+    events = (play_events(play_log).select(*key, "ts_ms").distinct()
+              .withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms))))
+    in_bucket = Window.partitionBy(*key, "bucket").orderBy("ts_ms")
+    starts = F.coalesce(F.col("ts_ms") - F.lag("ts_ms").over(in_bucket) >= max_gap_ms, F.lit(True))
+    local = (events.withColumn("local_id", F.sum(starts.cast("int")).over(in_bucket))
+             .groupBy(*key, "bucket", "local_id")
+             .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"),
+                  F.count(F.lit(1)).alias("n_events"))
+             .withColumn("last_id", F.max("local_id").over(Window.partitionBy(*key, "bucket"))))
+    is_edge = (F.col("local_id") == 1) | (F.col("local_id") == F.col("last_id"))
+    columns = [*key, "start_ms", "end_ms", "n_events"]
+    interior = local.where(~is_edge).select(*columns)
+    along = Window.partitionBy(*key).orderBy("start_ms")
+    chained = F.coalesce(F.col("start_ms") - F.lag("end_ms").over(along) >= max_gap_ms, F.lit(True))
+    edges = (local.where(is_edge)
+             .withColumn("chain", F.sum(chained.cast("int")).over(along))
+             .groupBy(*key, "chain")
+             .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"),
+                  F.sum("n_events").alias("n_events"))
+             .select(*columns))
+    return interior.unionByName(edges)
+
+
 def viewer_store_entries(viewers: DataFrame) -> DataFrame:
     """Key-value entries ``<user_id>_<window_end_ms>`` -> mean gap, deterministic per
     viewer and window so that rewriting an entry is harmless."""
@@ -215,6 +250,10 @@ def run_play_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return play_session_summary(_log(spark, tables_dir))
 
 
+def run_watch_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watch_sessions(_log(spark, tables_dir))
+
+
 def run_viewer_gap_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every viewer entry to a folder-backed key-value store and return its contents."""
     folder = work_path(spark, "viewer_gap_store")
@@ -287,3 +326,12 @@ SELECT session, min(user_id) AS user_id, count(DISTINCT movie_id) AS n_movies, c
        min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
 FROM (SELECT DISTINCT session, movie_id, user_id, ts_ms FROM ({PLAY_EVENTS_SQL})) GROUP BY session
 """
+
+WATCH_SESSIONS_SQL = f"""
+WITH e AS (SELECT DISTINCT user_id, movie_id, ts_ms FROM ({PLAY_EVENTS_SQL})),
+g AS (SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_id, movie_id ORDER BY ts_ms)
+                      < 10000 THEN 0 ELSE 1 END AS new FROM e),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id, movie_id ORDER BY ts_ms) AS sid FROM g)
+SELECT user_id, movie_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS n_events
+FROM s GROUP BY user_id, movie_id, sid
+"""
