@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 
@@ -14,7 +15,11 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     spans many partitions and is returned untouched, so no extra shuffle is added at
     scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkException):
+        # Sessions without direct access to the partitioning (remote clients) keep
+        # the input as it is.
+        return df
+    return df.repartition(target) if current < target else df
