@@ -75,10 +75,14 @@ def viewer_windows(plays: DataFrame, window_ms: int = WINDOW_MS,
 
 def active_viewers(play_log: DataFrame, movie_id: int = DEFAULT_MOVIE_ID,
                    window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
-                   max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
-    """Users whose mean gap between plays of the movie in a window is below the limit."""
+                   max_gap_ms: int = MAX_GAP_MS, min_events: int = 1) -> DataFrame:
+    """Users whose mean gap between plays of the movie in a window is below the limit.
+
+    A single event has mean gap 0 and qualifies; ``min_events`` can demand more events
+    per window before a user counts as watching.
+    """
     return (viewer_windows(movie_plays(play_log, movie_id), window_ms, slide_ms)
-            .where(F.col("avg_gap_ms") < max_gap_ms)
+            .where((F.col("avg_gap_ms") < max_gap_ms) & (F.col("n") >= min_events))
             .select("window_start_ms", "window_end_ms", "user_id", "avg_gap_ms"))
 
 

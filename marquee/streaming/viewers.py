@@ -69,10 +69,12 @@ def window_measures(messages: DataFrame, movie_id: int, window_ms: int = WINDOW_
                  F.count(F.lit(1)).alias("n")))
 
 
-def final_viewers(measures: DataFrame, max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
-    """Closed windows' viewers whose truncated mean gap is below ``max_gap_ms``."""
+def final_viewers(measures: DataFrame, max_gap_ms: int = MAX_GAP_MS,
+                  min_events: int = 1) -> DataFrame:
+    """Closed windows' viewers whose truncated mean gap is below ``max_gap_ms`` and who
+    have at least ``min_events`` events there."""
     gap = F.expr("(last_ms - first_ms) div n")
-    return (measures
+    return (measures.where(F.col("n") >= min_events)
             .select(F.unix_millis(F.col("window.start")).alias("window_start_ms"),
                     F.unix_millis(F.col("window.end")).alias("window_end_ms"),
                     "user_id", gap.alias("avg_gap_ms"))

@@ -12,7 +12,7 @@ from marquee.session import work_path
 from marquee.sinks.kv import folder_store, read_folder_store
 from marquee.streaming import people, viewers
 from marquee.streaming import word_counts as W
-from marquee.streaming.sources import message_lines, replay_files
+from marquee.streaming.sources import message_lines, replay_files, socket_lines
 
 
 def _local(path: str) -> str:
@@ -116,3 +116,9 @@ def test_window_play_times_stream(spark):
     got = sorted((r.window_start_ms, r.user_id, list(r.times))
                  for r in spark.read.parquet(f"{out}/batch-*").collect())
     assert got == [(0, 1, [20000]), (20000, 1, [20000, 35000])]
+
+
+def test_socket_source_is_declared_lazily(spark):
+    """Declaring the socket stream opens no connection; one is made only when a query starts."""
+    lines = socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["line", "arrival_ts"]
