@@ -123,8 +123,11 @@ def watch_sessions(play_log: DataFrame, max_gap_ms: int = MAX_GAP_MS,
     (at most two per bucket) are chained in a second gaps-and-islands pass.
     """
     key = ["user_id", "movie_id"]
-    events = (play_events(play_log).select(*key, "ts_ms").distinct()
-              .withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms))))
+    # One shuffle by (user, movie, bucket) serves the de-duplication, both bucket
+    # windows and the local aggregation, since each groups by a superset of those keys.
+    events = (play_events(play_log).select(*key, "ts_ms")
+              .withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms)))
+              .repartition(*key, "bucket").distinct())
     in_bucket = Window.partitionBy(*key, "bucket").orderBy("ts_ms")
     starts = F.coalesce(F.col("ts_ms") - F.lag("ts_ms").over(in_bucket) >= max_gap_ms, F.lit(True))
     local = (events.withColumn("local_id", F.sum(starts.cast("int")).over(in_bucket))
