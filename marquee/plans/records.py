@@ -83,21 +83,26 @@ def validate_ratings(spark: SparkSession, ratings: DataFrame, database: str,
     """Split ratings into valid rows and rejected rows with a reason, in one pass.
 
     Rows are written once to ``<database>.rating_checks`` partitioned by ``outcome``
-    ('valid', 'null_rating', 'null_ts'); the valid rows and the quarantine are
-    partition-pruned reads of it (see ``rating_quarantine``). Returns the valid rows.
+    ('valid', 'null_rating', 'null_ts'). Two catalog views expose the sides:
+    ``<database>.ratings`` (valid rows) and ``<database>.ratings_quarantine`` (rejected
+    rows with ``reason``); each reads only its own partitions. Returns the valid rows.
     """
     outcome = (F.when(F.col("rating").isNull(), "null_rating")
                 .when(F.col("ts").isNull(), "null_ts").otherwise("valid"))
     create_database(spark, database, database_location)
-    save_table(ratings.select(*RATING_COLUMNS, outcome.alias("outcome")),
-               f"{database}.rating_checks", partition_by=("outcome",))
-    return (spark.table(f"{database}.rating_checks").where(F.col("outcome") == "valid")
-            .select(*RATING_COLUMNS))
+    checks = f"{database}.rating_checks"
+    save_table(ratings.select(*RATING_COLUMNS, outcome.alias("outcome")), checks,
+               partition_by=("outcome",))
+    columns = ", ".join(RATING_COLUMNS)
+    spark.sql(f"CREATE VIEW {database}.ratings AS "
+              f"SELECT {columns} FROM {checks} WHERE outcome = 'valid'")
+    spark.sql(f"CREATE VIEW {database}.ratings_quarantine AS "
+              f"SELECT {columns}, outcome AS reason FROM {checks} WHERE outcome <> 'valid'")
+    return spark.table(f"{database}.ratings")
 
 
 def rating_quarantine(spark: SparkSession, database: str) -> DataFrame:
-    return (spark.table(f"{database}.rating_checks").where(F.col("outcome") != "valid")
-            .select(*RATING_COLUMNS, F.col("outcome").alias("reason")))
+    return spark.table(f"{database}.ratings_quarantine")
 
 
 def observed_rating_total(spark: SparkSession, ratings: DataFrame, path: str) -> DataFrame:
