@@ -86,23 +86,36 @@ def sql_word_length(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return spark.sql(f"SELECT word, mylength(word) AS length FROM {view}")
 
 
-def sql_word_count_udaf(spark: SparkSession, lines: DataFrame, buckets: int = 16) -> DataFrame:
+def sql_word_count_udaf(spark: SparkSession, lines: DataFrame, max_group_rows: int = 1_000_000,
+                        hot_words: int = 10_000, max_items_tracked: int = 100_000) -> DataFrame:
     """Token counts computed by the registered ``myudfcount`` aggregate in SQL.
 
-    A pandas aggregate receives each group whole, so the query splits every token's
-    occurrences into ``buckets`` sub-groups by a hash of their position, applies the
-    aggregate per sub-group, and adds the partial counts: the partial/merge split
-    that a counting aggregate allows. No single Python call ever holds more than
-    about 1/buckets of a very frequent token.
+    A pandas aggregate receives each group whole, so frequent tokens are split before
+    the aggregate runs: a frequent-items sketch (one bounded-memory pass) estimates the
+    counts of the ``hot_words`` most frequent tokens, each of those whose estimate
+    exceeds ``max_group_rows`` is spread over enough hash buckets of its occurrence
+    positions to keep every bucket near that size, and SQL adds the per-bucket counts,
+    the partial/merge split a counting aggregate allows. Other tokens form one group
+    each; none is larger than N / ``hot_words`` occurrences. The hot list has at most
+    ``hot_words`` rows by construction, so it is broadcast.
     """
     register_functions(spark)
+    occurrences = lines.select("line_id", F.posexplode(split_tokens("line")).alias("pos", "word"))
+    sketch = occurrences.agg(
+        F.expr(f"approx_top_k(word, {int(hot_words)}, {int(max_items_tracked)})").alias("top"))
+    hot = (sketch.select(F.explode("top").alias("t"))
+           .where(F.col("t.count") > max_group_rows)
+           .select(F.col("t.item").alias("word"),
+                   F.ceil(F.col("t.count") / F.lit(max_group_rows)).cast("int").alias("buckets")))
+    salted = (occurrences.join(F.broadcast(hot), "word", "left")
+              .select("word", F.when(F.col("buckets").isNull(), F.lit(0).cast("bigint"))
+                               .otherwise(F.pmod(F.xxhash64("line_id", "pos"), F.col("buckets")))
+                               .alias("bucket")))
     view = unique_name("word_occurrences")
-    (lines.select("line_id", F.posexplode(split_tokens("line")).alias("pos", "word"))
-          .createOrReplaceTempView(view))
+    salted.createOrReplaceTempView(view)
     return spark.sql(f"""
         SELECT word, CAST(sum(part) AS BIGINT) AS cnt FROM (
-            SELECT word, myudfcount(word) AS part FROM {view}
-            GROUP BY word, pmod(xxhash64(line_id, pos), {int(buckets)}))
+            SELECT word, myudfcount(word) AS part FROM {view} GROUP BY word, bucket)
         GROUP BY word""")
 
 

@@ -53,3 +53,15 @@ def test_approx_top_words_bounds(spark, request, which):
     for word, est in got.items():
         assert exact[word] >= 0.0025 * n
         assert abs(est - exact[word]) <= 0.0005 * n
+
+
+def test_udaf_counts_with_split_hot_words(spark, sf001):
+    """A tiny group limit forces every frequent token to be split over buckets."""
+    from tests.oracle import sql_rows
+    got = words_sorted(W.sql_word_count_udaf(spark, W._lines(spark, sf001), max_group_rows=50))
+    assert got == sorted(sql_rows(sf001, W.WORD_COUNT_SQL), key=repr)
+
+
+def words_sorted(df):
+    from tests.oracle import rows_of
+    return sorted(rows_of(df), key=repr)
