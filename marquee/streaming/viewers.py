@@ -149,3 +149,8 @@ def flush_open_windows(spark: SparkSession, checkpoint: str, out_path: str,
 
 def viewers_output(spark: SparkSession, out_path: str) -> DataFrame:
     return read_batches(spark, out_path, VIEWERS_SCHEMA)
+
+
+def quarantined_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Malformed messages appended by ``run_play_quarantine``."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
