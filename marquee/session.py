@@ -24,6 +24,24 @@ DEFAULT_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for an input of ``input_bytes``.
+
+    Scans read splits of ``partition_bytes``; shuffles start with about one partition
+    per ``partition_bytes`` of input (at least 200), and adaptive execution coalesces
+    them toward the same advisory size once real shuffle sizes are known, or splits
+    skewed ones.
+    """
+    initial = max(200, -(-input_bytes // partition_bytes))
+    size = str(partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "marquee",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""

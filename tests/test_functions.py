@@ -44,3 +44,10 @@ def test_partitioned_keys_read_back_with_schema(spark):
     write_partitioned(df, path, "k")
     back = {r.v: r.k for r in spark.read.schema("v int, k string").parquet(path).collect()}
     assert back == {1: "007", 2: None, 3: None}
+
+
+def test_sized_conf_scales_with_input():
+    from marquee.session import sized_conf
+    small, large = sized_conf(10 * 2**20), sized_conf(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
