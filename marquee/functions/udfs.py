@@ -7,11 +7,18 @@ one row at a time. The jobs themselves use the built-in equivalents (``length``,
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import IntegerType, LongType
 
+# Code in this module runs on executors. Shipping it by value lets executors run it
+# without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @pandas_udf(IntegerType())
 def code_point_length(s: pd.Series) -> pd.Series:

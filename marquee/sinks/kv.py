@@ -8,14 +8,20 @@ The client is made by a factory on the executor, never shipped from the driver.
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 from urllib.parse import quote
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Code in this module runs on executors. Shipping it by value lets executors run it
+# without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class KeyValueClient(Protocol):
     def set_many(self, items: list[tuple[str, str]]) -> None: ...
