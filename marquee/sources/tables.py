@@ -1,8 +1,8 @@
 """Declared schemas of the raw input tables and a reader for them.
 
 Each table is a Parquet dataset named ``<name>.parquet`` under a tables folder.
-Reading with a declared schema skips footer inference and makes the column types a
-contract: a file whose physical type disagrees fails loudly instead of silently
+Reading with a declared schema skips footer inference and pins the column types:
+a file whose physical type disagrees fails loudly instead of silently
 changing every downstream expression.
 """
 
