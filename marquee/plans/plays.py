@@ -282,7 +282,8 @@ FROM (SELECT *, string_split(value, '::') AS f FROM play_log)
 """
 
 PLAY_EVENTS_SQL = f"""
-SELECT queue_partition, msg_offset, arrival_ts, session, movie_id, user_id, ts_ms
+SELECT queue_partition, msg_offset, CAST(arrival_ts AS TIMESTAMP) AS arrival_ts, session,
+       movie_id, user_id, ts_ms
 FROM ({DECODED_PLAYS_SQL})
 WHERE n_fields >= 4 AND movie_id IS NOT NULL AND user_id IS NOT NULL AND ts_ms IS NOT NULL
 """

@@ -192,7 +192,8 @@ FROM (SELECT *, string_split(line, ',') AS f FROM people_lines)
 """
 
 PARSE_PEOPLE_LINES_SQL = f"""
-SELECT arrival_ts, name, sex, age, coalesce(n_fields >= 3 AND age IS NOT NULL, false) AS valid
+SELECT CAST(arrival_ts AS TIMESTAMP) AS arrival_ts, name, sex, age,
+       coalesce(n_fields >= 3 AND age IS NOT NULL, false) AS valid
 FROM ({PEOPLE_SQL})
 """
 
