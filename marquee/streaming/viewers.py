@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.decode import decode_play_messages
 from marquee.plans.plays import EVENT_KEY, MAX_GAP_MS, SLIDE_MS, WINDOW_MS, viewer_store_entries
 from marquee.sinks.kv import KeyValueClient, write_key_values
-from marquee.streaming.batches import read_batches, run_available, write_batch
+from marquee.streaming.batches import read_batches, run_available, run_live, write_batch
 
 VIEWERS_SCHEMA = "window_start_ms BIGINT, window_end_ms BIGINT, user_id BIGINT, avg_gap_ms BIGINT"
 QUARANTINE_SCHEMA = "queue_partition INT, msg_offset BIGINT, arrival_ts TIMESTAMP, value STRING"
@@ -89,19 +89,38 @@ def _emit(rows: DataFrame, out_path: str, batch_id: int,
         write_key_values(viewer_store_entries(written), "store_key", "store_value", store)
 
 
+def _viewers_writer(messages_stream: DataFrame, out_path: str, movie_id: int,
+                    store: Callable[[], KeyValueClient] | None, max_gap_ms: int, late_ms: int,
+                    window_ms: int, slide_ms: int):
+    viewers = final_viewers(window_measures(messages_stream, movie_id, window_ms, slide_ms,
+                                            late_ms), max_gap_ms)
+    return (viewers.writeStream.outputMode("append")
+            .foreachBatch(lambda batch, batch_id: _emit(batch, out_path, batch_id, store)))
+
+
 def run_active_viewers(spark: SparkSession, messages_stream: DataFrame, out_path: str,
                        checkpoint: str, movie_id: int,
                        store: Callable[[], KeyValueClient] | None = None,
                        max_gap_ms: int = MAX_GAP_MS, late_ms: int = DEFAULT_LATE_MS,
                        window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> StreamingQuery:
     """Process all available messages, emitting closed windows' viewers in append mode."""
-    viewers = final_viewers(window_measures(messages_stream, movie_id, window_ms, slide_ms,
-                                            late_ms), max_gap_ms)
-    writer = (viewers.writeStream.outputMode("append")
-              .foreachBatch(lambda batch, batch_id: _emit(batch, out_path, batch_id, store)))
+    writer = _viewers_writer(messages_stream, out_path, movie_id, store, max_gap_ms, late_ms,
+                             window_ms, slide_ms)
     return run_available(writer, checkpoint)
 
 
+def start_active_viewers(spark: SparkSession, messages_stream: DataFrame, out_path: str,
+                         checkpoint: str, movie_id: int,
+                         store: Callable[[], KeyValueClient] | None = None,
+                         interval: str = "10 seconds", max_gap_ms: int = MAX_GAP_MS,
+                         late_ms: int = DEFAULT_LATE_MS, window_ms: int = WINDOW_MS,
+                         slide_ms: int = SLIDE_MS) -> StreamingQuery:
+    """Start the viewer job on a live stream with a fixed trigger interval."""
+    writer = _viewers_writer(messages_stream, out_path, movie_id, store, max_gap_ms, late_ms,
+                             window_ms, slide_ms)
+    return run_live(writer, checkpoint, interval)
+
+
 def run_window_play_times(spark: SparkSession, messages_stream: DataFrame, out_path: str,
                           checkpoint: str, movie_id: int, late_ms: int = DEFAULT_LATE_MS,
                           window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> StreamingQuery:
