@@ -182,17 +182,20 @@ def merge_play_events(spark: SparkSession, increment: DataFrame, table_path: str
     The table is partitioned by event hour and each event keeps the ids of the
     messages merged into it, so the merge is a union of id sets: merging the same
     messages again leaves every row unchanged. Only partitions touched by the
-    increment are read and rewritten (dynamic partition overwrite); the merged rows
-    are checkpointed first, so the overwrite never reads the files it replaces.
+    increment are read (partition filter) and rewritten (dynamic partition overwrite);
+    the merged rows are checkpointed first, so the overwrite never reads the files it
+    replaces.
     """
     ensure_checkpoint_dir(spark)
-    new = _event_aggregates(play_events(increment))
+    new = _event_aggregates(play_events(increment)).checkpoint(eager=True)
+    # The hours an increment touches are few (its arrival span plus lateness), so they
+    # are listed and used as a static partition filter on the table scan.
+    touched = [r.event_hour for r in new.select("event_hour").distinct().collect()]
     try:
         existing = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_path)
     except AnalysisException:
         existing = spark.createDataFrame([], EVENT_TABLE_SCHEMA)
-    touched = new.select("event_hour").distinct()
-    current = existing.join(touched, "event_hour", "left_semi")
+    current = existing.where(F.col("event_hour").isin(touched))
     merged = (current.alias("o").join(new.alias("n"), EVENT_KEY + ["event_hour"], "full_outer")
               .select(*EVENT_KEY, "event_hour",
                       F.least("o.first_arrival_ts", "n.first_arrival_ts").alias("first_arrival_ts"),
