@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Row
 
 from marquee.plans import movies as M
-from tests.oracle import assert_same_rows, rows_of, sql_rows
+from tests.oracle import assert_same_rows, duck, rows_of
 
 CASES = [
     (M.run_movie_viewers, M.MOVIE_VIEWERS_SQL, False),
@@ -70,12 +70,8 @@ def test_top_k_is_prefix_of_larger_k(spark, sf001):
 
 def test_approx_audience_within_five_percent(spark, sf001):
     est = {r.movie_id: r.est_users for r in M.run_approx_movie_audience_size(spark, sf001).collect()}
-    exact = dict(sql_rows_plain(sf001, "SELECT movie_id, count(DISTINCT user_id) FROM ratings GROUP BY 1"))
+    exact = dict(duck(sf001).execute(
+        "SELECT movie_id, count(DISTINCT user_id) FROM ratings GROUP BY 1").fetchall())
     assert est.keys() == exact.keys()
     for movie, n in exact.items():
         assert abs(est[movie] - n) <= 0.05 * n
-
-
-def sql_rows_plain(tables, sql):
-    from tests.oracle import duck
-    return duck(tables).execute(sql).fetchall()

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Row
 
 from marquee.plans import records as R
-from marquee.session import unique_name, work_path
+from marquee.session import unique_name
 from marquee.sources.tables import load
 from marquee.sources.text import parse_delimited
 from tests.oracle import assert_same_rows, duck

@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.plans import words as W
-from tests.oracle import assert_same_rows, duck
+from tests.oracle import assert_same_rows, duck, rows_of, sql_rows
 
 CASES = [
     (W.run_word_count, W.WORD_COUNT_SQL),
@@ -57,11 +57,5 @@ def test_approx_top_words_bounds(spark, request, which):
 
 def test_udaf_counts_with_split_hot_words(spark, sf001):
     """A tiny group limit forces every frequent token to be split over buckets."""
-    from tests.oracle import sql_rows
-    got = words_sorted(W.sql_word_count_udaf(spark, W._lines(spark, sf001), max_group_rows=50))
-    assert got == sorted(sql_rows(sf001, W.WORD_COUNT_SQL), key=repr)
-
-
-def words_sorted(df):
-    from tests.oracle import rows_of
-    return sorted(rows_of(df), key=repr)
+    got = W.sql_word_count_udaf(spark, W._lines(spark, sf001), max_group_rows=50)
+    assert sorted(rows_of(got), key=repr) == sorted(sql_rows(sf001, W.WORD_COUNT_SQL), key=repr)
