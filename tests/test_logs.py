@@ -76,3 +76,11 @@ def test_access_load_twice_gives_same_table(spark, sf0001):
     assert sorted(first, key=repr) == sorted(second, key=repr)
     assert spark.table(f"{A.DEFAULT_DATABASE}.access_log").count() == \
         duck(sf0001).execute("SELECT count(*) FROM access_log").fetchall()[0][0]
+
+
+def test_station_codes_keep_repeats_and_skip_nulls(spark):
+    log = spark.createDataFrame(
+        [("p", 1, "b", 1), ("p", None, None, 0), ("p", 3, "a", 1), ("p", 4, "a", 0), ("q", 5, None, 1)],
+        "phone string, ts bigint, station string, status int")
+    got = {r.phone: (r.codes, r.n) for r in S.phone_station_codes(log).collect()}
+    assert got == {"p": ("a-a-b", 3), "q": ("", 0)}
