@@ -51,3 +51,18 @@ def test_sized_conf_scales_with_input():
     small, large = sized_conf(10 * 2**20), sized_conf(100 * 2**40)
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+
+
+def test_load_delimited_file_replaces_contents(spark):
+    from marquee.session import unique_name
+    from marquee.sources.catalog import create_database, create_table, load_delimited_file
+    db = unique_name("load")
+    create_database(spark, db, work_path(spark, db))
+    create_table(spark, f"{db}.log", "log_date STRING, n INT")
+    path = work_path(spark, "log_text")
+    spark.createDataFrame([("2025-03-01\x011",), ("2025-03-02\x012\x01extra",)], "value string") \
+        .write.text(path)
+    for _ in range(2):
+        load_delimited_file(spark, path, f"{db}.log", "\x01")
+    got = sorted(tuple(r) for r in spark.table(f"{db}.log").collect())
+    assert got == [("2025-03-01", 1), ("2025-03-02", 2)]
