@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.plans.words import tokens
-from marquee.streaming.batches import per_batch, read_batches, run_available
+from marquee.streaming.batches import per_batch, read_batches, run_available, run_live
 
 INTERVAL_COUNTS_SCHEMA = "batch_start TIMESTAMP, word STRING, cnt BIGINT"
 FILE_COUNTS_SCHEMA = "file_minute TIMESTAMP, word STRING, cnt BIGINT"
@@ -53,6 +53,15 @@ def count_interval_batches(spark: SparkSession, lines_stream: DataFrame, out_pat
     return run_available(writer, checkpoint)
 
 
+def start_interval_word_count(spark: SparkSession, lines_stream: DataFrame, out_path: str,
+                              checkpoint: str, interval_seconds: int = 2) -> StreamingQuery:
+    """Start per-interval word counts on a live stream (for example ``socket_lines``),
+    triggering one micro-batch every ``interval_seconds``."""
+    writer = lines_stream.writeStream.foreachBatch(
+        per_batch(out_path, lambda b: interval_word_counts(b, interval_seconds)))
+    return run_live(writer, checkpoint, f"{interval_seconds} seconds")
+
+
 def count_file_batches(spark: SparkSession, files_stream: DataFrame, out_path: str,
                        checkpoint: str) -> StreamingQuery:
     writer = files_stream.writeStream.foreachBatch(per_batch(out_path, file_word_counts))

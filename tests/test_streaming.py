@@ -122,3 +122,15 @@ def test_socket_source_is_declared_lazily(spark):
     """Declaring the socket stream opens no connection; one is made only when a query starts."""
     lines = socket_lines(spark, "localhost", 9)
     assert lines.isStreaming and lines.columns == ["line", "arrival_ts"]
+
+
+def test_live_word_count_runs_until_stopped(spark):
+    src, out, ck = work_path(spark, "livesrc"), work_path(spark, "liveout"), work_path(spark, "liveck")
+    write_batches(src, [pd.DataFrame({"line": ["a a"], "arrival_ts": [ts(0)]})])
+    query = W.start_interval_word_count(
+        spark, replay_files(spark, src, "line STRING, arrival_ts TIMESTAMP"), out, ck, 2)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [(r.word, r.cnt) for r in W.interval_counts(spark, out).collect()] == [("a", 2)]
