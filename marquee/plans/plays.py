@@ -122,6 +122,7 @@ def watch_sessions(play_log: DataFrame, max_gap_ms: int = MAX_GAP_MS,
     last session of each bucket can continue across a bucket edge, and those few rows
     (at most two per bucket) are chained in a second gaps-and-islands pass.
     """
+    ensure_checkpoint_dir(play_log.sparkSession)
     key = ["user_id", "movie_id"]
     # One shuffle by (user, movie, bucket) serves the de-duplication, both bucket
     # windows and the local aggregation, since each groups by a superset of those keys.
@@ -134,7 +135,9 @@ def watch_sessions(play_log: DataFrame, max_gap_ms: int = MAX_GAP_MS,
              .groupBy(*key, "bucket", "local_id")
              .agg(F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"),
                   F.count(F.lit(1)).alias("n_events"))
-             .withColumn("last_id", F.max("local_id").over(Window.partitionBy(*key, "bucket"))))
+             .withColumn("last_id", F.max("local_id").over(Window.partitionBy(*key, "bucket")))
+             # Both branches below read the local sessions; materialise them once.
+             .checkpoint(eager=True))
     is_edge = (F.col("local_id") == 1) | (F.col("local_id") == F.col("last_id"))
     columns = [*key, "start_ms", "end_ms", "n_events"]
     interior = local.where(~is_edge).select(*columns)
