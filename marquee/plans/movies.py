@@ -272,6 +272,24 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                 F.avg("rating").alias("avg_rating")))
 
 
+def genre_leaderboard(ratings: DataFrame, movies: DataFrame, k: int = 5,
+                      min_ratings: int = 20) -> DataFrame:
+    """Per genre, the k movies with the highest mean rating among movies with at least
+    ``min_ratings`` non-null ratings; ties by movie_id.
+
+    Means are computed once per movie (a partial aggregate, so the hot movie is
+    combined map-side) and only then joined to the small catalog of genre pairs.
+    """
+    genres = broadcast_if_bounded(movie_genres(movies), MAX_DIMENSION_ROWS, source=movies)
+    means = (ratings.groupBy("movie_id")
+             .agg(F.count("rating").alias("n_rated"), F.avg("rating").alias("avg_rating"))
+             .where(F.col("n_rated") >= min_ratings))
+    ranked = top_k_per_group(means.join(genres, "movie_id"), ["genre"],
+                             [("avg_rating", "desc"), ("movie_id", "asc")], k)
+    return ranked.select("genre", F.col("rank").cast("int").alias("rank"), "movie_id",
+                         "avg_rating", "n_rated")
+
+
 # ---------------------------------------------------------------------------------------
 # Runners over a folder of input tables.
 
@@ -376,6 +394,12 @@ def run_genre_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_rating_summary(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
 
 
+def run_genre_leaderboard(spark: SparkSession, tables_dir: str, k: int = 5,
+                          min_ratings: int = 20) -> DataFrame:
+    return genre_leaderboard(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"),
+                             k, min_ratings)
+
+
 def run_approx_movie_audience_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_movie_audience_size(_t(spark, tables_dir, "ratings"))
 
@@ -526,3 +550,13 @@ SELECT g.genre, count(*) AS n_rows, count(r.rating) AS n_rated,
        count(DISTINCT r.user_id) AS n_users, avg(r.rating) AS avg_rating
 FROM ratings r JOIN g USING (movie_id) GROUP BY g.genre
 """
+
+GENRE_LEADERBOARD_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre
+           FROM movies WHERE genres IS NOT NULL),
+m AS (SELECT movie_id, count(rating) AS n_rated, avg(rating) AS avg_rating FROM ratings
+      GROUP BY movie_id HAVING count(rating) >= 20),
+k AS (SELECT g.genre, m.*, CAST(row_number() OVER (PARTITION BY g.genre
+      ORDER BY m.avg_rating DESC, m.movie_id) AS INT) AS rank FROM m JOIN g USING (movie_id))
+SELECT genre, rank, movie_id, avg_rating, n_rated FROM k WHERE rank <= 5
+"""

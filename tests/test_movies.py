@@ -28,6 +28,7 @@ CASES = [
     (M.run_normalized_users, M.NORMALIZED_USERS_SQL, False),
     (M.run_scaled_even_ratings, M.SCALED_EVEN_RATINGS_SQL, False),
     (M.run_genre_rating_summary, M.GENRE_RATING_SUMMARY_SQL, False),
+    (M.run_genre_leaderboard, M.GENRE_LEADERBOARD_SQL, False),
 ]
 
 
