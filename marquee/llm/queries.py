@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, decontaminate, lines, quality, sharding, simhash, sketch, toxicity
+from marquee.llm import (bpe, decontaminate, lines, quality, sharding, simhash, sketch, substrings,
+                         suffixes, toxicity)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -110,3 +111,15 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash of each text and the smallest document id among its near-duplicates."""
     groups = simhash.near_duplicates(_documents(spark, tables_dir), shingle=3, max_bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every byte covered by a 400-byte string that occurs more than once."""
+    kept = suffixes.remove_repeated_bytes(_documents(spark, tables_dir), 400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def earlier_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every word covered by a 50-word passage of a document with a smaller id."""
+    kept = substrings.remove_repeated_words(_documents(spark, tables_dir), 50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
