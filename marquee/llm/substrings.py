@@ -70,12 +70,17 @@ def earlier_words(symbols: np.ndarray, starts: np.ndarray, windows: np.ndarray,
     index = FMIndex(text, length)
     owner = docs[np.searchsorted(strings, index.suffixes, "right") - 1]
     at = np.repeat(strings - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-    low, high = np.zeros(len(at), np.int64), np.full(len(at), len(text))
+    low, high, open_ = np.zeros(len(at), np.int64), np.full(len(at), len(text)), np.arange(len(at))
     for back in reversed(range(length)):
-        low, high = index.extend(text[at + back], low, high)
-    # Every window occurs at least once, in its own string: no range is empty.
-    first = np.minimum.reduceat(np.append(owner, owner.max()), np.column_stack([low, high]).ravel())[::2]
-    return first < np.repeat(docs, windows)
+        low, high = index.extend(text[at[open_] + back], low, high)
+        # What is left of a window that occurs once, in its own string, occurs nowhere else.
+        more = high - low > 1
+        low, high, open_ = low[more], high[more], open_[more]
+    flags = np.zeros(len(at), bool)
+    if len(open_):
+        first = np.minimum.reduceat(np.append(owner, owner.max()), np.column_stack([low, high]).ravel())[::2]
+        flags[open_] = first < np.repeat(docs, windows)[open_]
+    return flags
 
 
 def remove_repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
