@@ -24,20 +24,28 @@ TRIGGER_BYTES, MEAN_PHRASE = 8, 32
 
 
 def sort_suffixes(first: np.ndarray, ends: np.ndarray, known: int, depth: int) -> np.ndarray:
-    """Dense ranks of all suffixes by their first ``depth`` symbols, equal ones equal.
+    """Ranks of all suffixes by their first ``depth`` symbols or more, equal ones equal.
 
     ``first`` orders the suffixes by ``known`` symbols; a suffix stops at its place in
-    ``ends``. Each pass doubles the number of symbols compared.
+    ``ends``. Each pass doubles the number of symbols compared and sorts only suffixes
+    that still share their rank.
     """
-    ranks, at = np.unique(first, return_inverse=True)[1].astype(np.int64), np.arange(len(first))
-    while known < depth:
-        beyond = np.minimum(at + known, len(first) - 1)
-        follows = np.where(at + known < ends, ranks[beyond] + 1, 0)
-        ranks, before = np.unique(ranks * (len(first) + 1) + follows, return_inverse=True)[1], ranks.max()
-        known *= 2
-        if ranks.max() == before:
-            break
-    return ranks
+    ranks, open_ = np.empty(len(first), np.int64), np.argsort(first, kind="stable")
+    group, follows, over = np.zeros(len(first), np.int64), first[open_], np.zeros(len(first), bool)
+    while True:
+        # Suffixes of a group take its rank plus the number of smaller ones in it.
+        place = np.arange(len(open_))
+        new_group = np.append(True, group[1:] != group[:-1])[:len(open_)]
+        new = new_group | np.append(True, follows[1:] != follows[:-1])[:len(open_)]
+        start = np.maximum.accumulate(np.where(new, place, 0))
+        ranks[open_] = group + start - np.maximum.accumulate(np.where(new_group, place, 0))
+        open_ = open_[~(over | new & np.append(new[1:], True)[:len(open_)])]
+        if known >= depth or not len(open_):
+            return ranks
+        over = open_ + known >= ends[open_]
+        group, follows = ranks[open_], np.where(over, 0, ranks[np.minimum(open_ + known, len(ranks) - 1)] + 1)
+        order = np.lexsort((follows, group))
+        open_, group, follows, over, known = open_[order], group[order], follows[order], over[order], 2 * known
 
 
 def corpus_order(text: np.ndarray, strings: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:

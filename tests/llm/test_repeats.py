@@ -9,7 +9,7 @@ import pytest
 
 from marquee.llm import repeats
 from marquee.llm.substrings import earlier_words, remove_repeated_words
-from marquee.llm.suffixes import remove_repeated_bytes, repeated_bytes
+from marquee.llm.suffixes import remove_repeated_bytes, repeated_bytes, sort_suffixes
 from tests.llm.rows import documents, prose
 
 SCHEMA = "doc_id long, text string"
@@ -83,3 +83,13 @@ def test_long_texts_are_cut_into_segments(monkeypatch):
     whole = starts()
     monkeypatch.setattr(repeats, "SEGMENT", 700)
     assert starts() == whole and len(whole) == len(data) - 2 * 89
+
+
+def test_suffix_ranks_are_ordered_and_equal_for_equal_suffixes():
+    rng = np.random.default_rng(2)
+    text, cuts = rng.integers(0, 3, 400), np.sort(rng.choice(np.arange(1, 400), 20, replace=False))
+    ends = np.append(cuts, 400)[np.searchsorted(cuts, np.arange(400), "right")]
+    ranks = sort_suffixes(text, ends, 1, 400)
+    suffixes = [tuple(text[i:e]) for i, e in enumerate(ends)]
+    for i in range(400):
+        assert ranks[i] == sum(s < suffixes[i] for s in suffixes)
