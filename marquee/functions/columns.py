@@ -70,7 +70,7 @@ def format_record(sep: str, *fields: ColumnOrName) -> Column:
 
 
 # Optional sign then digits, with surrounding U+0020 spaces allowed.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def parse_integer(text: ColumnOrName, type_name: str = "bigint") -> Column:

@@ -1,4 +1,4 @@
-"""Join building blocks: membership (semi) joins, label lookups and flag exclusion."""
+"""Join building blocks: membership (semi) joins and label lookups."""
 
 from __future__ import annotations
 
@@ -8,42 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = 1_000_000,
-                         source: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    ``source`` may name a cheaper DataFrame whose row count bounds that of ``df`` (the
-    raw dimension before a reduction), so the check need not run the reduction. A side
-    over the bound is returned unmarked, leaving the join to a shuffle strategy and to
-    adaptive execution, which can still switch to a broadcast once it sees real sizes.
-    """
-    if has_at_most(source if source is not None else df, max_rows):
-        return F.broadcast(df)
-    return df
-
-
 def semi_join(facts: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Facts whose key occurs in ``members``; a key listed twice does not repeat facts."""
     return facts.join(members.select(*keys), list(keys), "left_semi")
 
 
-def lookup_join(rows: DataFrame, labels: DataFrame, key: str, label: str,
-                max_dim_rows: int = 1_000_000) -> DataFrame:
+def lookup_join(rows: DataFrame, labels: DataFrame, key: str, label: str) -> DataFrame:
     """Attach ``label`` by ``key``; a miss gives null and duplicate keys never multiply rows.
 
-    The dimension is first reduced to its greatest label per key (one row per key).
+    The dimension is first reduced to its greatest label per key (one row per key). Spark
+    picks the join strategy from the real size of both sides.
     """
     one_per_key = labels.groupBy(key).agg(F.max(label).alias(label))
-    return rows.join(broadcast_if_bounded(one_per_key, max_dim_rows, source=labels), key, "left")
-
-
-def exclude_flagged(rows: DataFrame, flags: DataFrame, key: str, flag: str,
-                    max_dim_rows: int = 1_000_000) -> DataFrame:
-    """Drop rows whose key has a listing with ``flag`` true; unlisted or false keys pass."""
-    blocked = flags.where(F.col(flag)).select(key).distinct()
-    return rows.join(broadcast_if_bounded(blocked, max_dim_rows, source=flags), key, "left_anti")
+    return rows.join(one_per_key, key, "left")

@@ -14,13 +14,14 @@ def assign_sliding_windows(df: DataFrame, ts_ms: str, size_ms: int, slide_ms: in
     Window starts are multiples of ``slide_ms``; a row joins ceil(size / slide) candidate
     windows at most, and only those that actually contain it are kept. This is the
     arithmetic Spark's ``window()`` performs, kept on epoch milliseconds so that
-    batch jobs avoid timestamp conversions.
+    batch jobs avoid timestamp conversions. Windows whose bounds do not fit in a bigint
+    are left out.
     """
     n_candidates = -(-size_ms // slide_ms)
-    slide = F.lit(slide_ms).cast("bigint")
-    last = F.col(ts_ms) - F.pmod(F.col(ts_ms), slide)
-    starts = F.sequence(last - F.lit((n_candidates - 1) * slide_ms).cast("bigint"), last, slide)
+    slide, size = (F.lit(x).cast("bigint") for x in (slide_ms, size_ms))
+    last = F.try_subtract(F.col(ts_ms), F.pmod(F.col(ts_ms), slide))
+    starts = F.array(*(F.try_subtract(last, F.lit(i * slide_ms).cast("bigint")) for i in range(n_candidates)))
     return (df.where(F.col(ts_ms).isNotNull())
               .withColumn(start_col, F.explode(starts))
-              .where(F.col(ts_ms) < F.col(start_col) + F.lit(size_ms).cast("bigint"))
-              .withColumn(end_col, F.col(start_col) + F.lit(size_ms).cast("bigint")))
+              .withColumn(end_col, F.try_add(F.col(start_col), size))
+              .where(F.col(ts_ms) < F.col(end_col)))

@@ -11,7 +11,7 @@ Plan shape shared by the jobs:
 * aggregates are built-in, so Spark combines map-side before the shuffle; the hot
   movie (about a tenth of all rows) shrinks to one partial row per task;
 * titles and occupation names are attached after ranking, from fixed-size
-  dimensions that are broadcast only behind a row-count check.
+  dimensions, which Spark broadcasts when their size in bytes allows it.
 """
 
 from __future__ import annotations
@@ -24,21 +24,19 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import strip_control
 from marquee.functions.decode import split_fields
 from marquee.operators.aggregates import sorted_values_list
-from marquee.operators.joins import broadcast_if_bounded, lookup_join, semi_join
+from marquee.operators.joins import lookup_join, semi_join
 from marquee.operators.ranking import sort_rows, top_k, top_k_per_group
 from marquee.sources.tables import load
 
 # The movie the profile and audience jobs look at unless told otherwise.
 DEFAULT_MOVIE_ID = 1193
-# Upper bound on the rows of a dimension that may be broadcast.
-MAX_DIMENSION_ROWS = 1_000_000
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 
 def _occupation_names(occupations: DataFrame) -> DataFrame:
     names = occupations.select("occupation_id", "occupation")
-    return broadcast_if_bounded(names, MAX_DIMENSION_ROWS)
+    return names
 
 
 def _profiles(users: DataFrame, occupations: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def top_movies_by_age(ratings: DataFrame, users: DataFrame, movies: DataFrame,
     counts = (ratings.select("user_id", "movie_id").join(cohorts, "user_id")
                      .groupBy("age", "movie_id").agg(F.count(F.lit(1)).alias("n_ratings")))
     ranked = top_k_per_group(counts, ["age"], [("n_ratings", "desc"), ("movie_id", "asc")], k)
-    return (lookup_join(ranked, movies, "movie_id", "title", MAX_DIMENSION_ROWS)
+    return (lookup_join(ranked, movies, "movie_id", "title")
             .select("age", F.col("rank").cast("int").alias("rank"), "movie_id", "title",
                     "n_ratings"))
 
@@ -166,8 +164,7 @@ def ratings_by_recency(ratings: DataFrame) -> DataFrame:
 
 def titled_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating with its movie title; a movie listed twice takes its greatest title."""
-    return (lookup_join(ratings.select(*RATING_COLUMNS), movies, "movie_id", "title",
-                        MAX_DIMENSION_ROWS)
+    return (lookup_join(ratings.select(*RATING_COLUMNS), movies, "movie_id", "title")
             .select(*RATING_COLUMNS, "title"))
 
 
@@ -184,7 +181,7 @@ def movie_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count("rating").alias("n_rated"),
         F.count_distinct("user_id").alias("n_users"),
         F.avg("rating").alias("avg_rating"))
-    return (lookup_join(summary, movies, "movie_id", "title", MAX_DIMENSION_ROWS)
+    return (lookup_join(summary, movies, "movie_id", "title")
             .select("movie_id", "title", "n_rows", "n_rated", "n_users", "avg_rating"))
 
 
@@ -261,9 +258,9 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre: rating rows, rated rows, distinct raters and mean rating of its movies.
 
     A rating counts once for each genre of its movie. The genre pairs come from the
-    fixed-size catalog and are broadcast behind a row-count check.
+    fixed-size catalog.
     """
-    genres = broadcast_if_bounded(movie_genres(movies), MAX_DIMENSION_ROWS, source=movies)
+    genres = movie_genres(movies)
     return (ratings.select("user_id", "movie_id", "rating").join(genres, "movie_id")
             .groupBy("genre").agg(
                 F.count(F.lit(1)).alias("n_rows"),
@@ -280,7 +277,7 @@ def genre_leaderboard(ratings: DataFrame, movies: DataFrame, k: int = 5,
     Means are computed once per movie (a partial aggregate, so the hot movie is
     combined map-side) and only then joined to the small catalog of genre pairs.
     """
-    genres = broadcast_if_bounded(movie_genres(movies), MAX_DIMENSION_ROWS, source=movies)
+    genres = movie_genres(movies)
     means = (ratings.groupBy("movie_id")
              .agg(F.count("rating").alias("n_rated"), F.avg("rating").alias("avg_rating"))
              .where(F.col("n_rated") >= min_ratings))

@@ -16,15 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from marquee.functions.columns import mean_gap
 from marquee.functions.decode import decode_play_messages
-from marquee.operators.partitioning import spread_thin_input
 from marquee.operators.windows import assign_sliding_windows
 from marquee.session import ensure_checkpoint_dir, work_path
 from marquee.sinks.files import read_flagged, write_flagged
 from marquee.sinks.kv import folder_store, read_folder_store, write_key_values
+from marquee.sources.views import read_if_present
 from marquee.sources.tables import load
 
 DEFAULT_MOVIE_ID = 1193
@@ -142,7 +141,7 @@ def watch_sessions(play_log: DataFrame, max_gap_ms: int = MAX_GAP_MS,
     columns = [*key, "start_ms", "end_ms", "n_events"]
     interior = local.where(~is_edge).select(*columns)
     along = Window.partitionBy(*key).orderBy("start_ms")
-    chained = F.coalesce(F.col("start_ms") - F.lag("end_ms").over(along) >= max_gap_ms, F.lit(True))
+    chained = F.coalesce(F.try_subtract(F.col("start_ms"), F.lag("end_ms").over(along)) >= max_gap_ms, F.lit(True))
     edges = (local.where(is_edge)
              .withColumn("chain", F.sum(chained.cast("int")).over(along))
              .groupBy(*key, "chain")
@@ -191,14 +190,11 @@ def merge_play_events(spark: SparkSession, increment: DataFrame, table_path: str
     """
     ensure_checkpoint_dir(spark)
     new = _event_aggregates(play_events(increment)).checkpoint(eager=True)
-    # The hours an increment touches are few (its arrival span plus lateness), so they
-    # are listed and used as a static partition filter on the table scan.
-    touched = [r.event_hour for r in new.select("event_hour").distinct().collect()]
-    try:
-        existing = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(table_path)
-    except AnalysisException:
-        existing = spark.createDataFrame([], EVENT_TABLE_SCHEMA)
-    current = existing.where(F.col("event_hour").isin(touched))
+    first, last = new.agg(F.min("event_hour"), F.max("event_hour")).first()
+    existing = read_if_present(spark, table_path, EVENT_TABLE_SCHEMA)
+    # The range prunes the table's partitions; the join leaves the hours actually touched.
+    current = (existing.where(F.col("event_hour").between(first, last))
+               .join(new.select("event_hour").distinct(), "event_hour", "left_semi"))
     merged = (current.alias("o").join(new.alias("n"), EVENT_KEY + ["event_hour"], "full_outer")
               .select(*EVENT_KEY, "event_hour",
                       F.least("o.first_arrival_ts", "n.first_arrival_ts").alias("first_arrival_ts"),
@@ -217,16 +213,20 @@ def read_play_events(spark: SparkSession, table_path: str) -> DataFrame:
             .select(*EVENT_KEY, "first_arrival_ts", "n_deliveries"))
 
 
+def arrived_between(play_log: DataFrame, start: int, seconds: int) -> DataFrame:
+    """Messages that arrived in a span of epoch seconds; the bounds reach the table scan."""
+    return play_log.where((F.col("arrival_ts") >= F.timestamp_seconds(F.lit(start)))
+                          & (F.col("arrival_ts") < F.timestamp_seconds(F.lit(start + seconds))))
+
+
 def upsert_play_events(spark: SparkSession, play_log: DataFrame, table_path: str,
                        increment_hours: int = 1) -> DataFrame:
     """Merge the log into the event table in increments of ``increment_hours`` of
     arrival time, oldest first, and return the table."""
-    bucket = F.expr(f"floor(unix_seconds(arrival_ts) / {3600 * increment_hours})")
-    keyed = play_log.withColumn("_increment", bucket)
-    buckets = [r[0] for r in keyed.select("_increment").distinct().orderBy("_increment").collect()]
-    for b in buckets:
-        merge_play_events(spark, keyed.where(F.col("_increment") == b).drop("_increment"),
-                          table_path)
+    seconds = 3600 * increment_hours
+    bucket = F.expr(f"floor(unix_seconds(arrival_ts) / {seconds})").alias("bucket")
+    for row in play_log.select(bucket).distinct().orderBy("bucket").collect():
+        merge_play_events(spark, arrived_between(play_log, row["bucket"] * seconds, seconds), table_path)
     return read_play_events(spark, table_path)
 
 
@@ -235,7 +235,7 @@ def upsert_play_events(spark: SparkSession, play_log: DataFrame, table_path: str
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_thin_input(load(spark, tables_dir, "play_log"))
+    return load(spark, tables_dir, "play_log")
 
 
 def run_ingest_play_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

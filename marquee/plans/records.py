@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.decode import fail_on_invalid, people_line_columns
 from marquee.operators.aggregates import observe_totals
-from marquee.operators.joins import broadcast_if_bounded
 from marquee.operators.ranking import sort_rows, top_k_per_group
 from marquee.session import unique_name, work_path
 from marquee.sinks.files import write_delimited_text, write_json, write_parquet
@@ -18,7 +17,6 @@ from marquee.sources.catalog import create_database, save_table
 from marquee.sources.tables import SCHEMAS, load
 from marquee.sources.text import read_delimited, read_json
 
-MAX_DIMENSION_ROWS = 1_000_000
 STUDENT_SCHEMA = "id INT, name STRING, age INT"
 
 
@@ -139,7 +137,7 @@ def blocked_names(blacklist: DataFrame) -> DataFrame:
 
 def blocked_people_counts(people_lines: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Per blocked name, how many well-formed records the blacklist removes."""
-    names = broadcast_if_bounded(blocked_names(blacklist), MAX_DIMENSION_ROWS, source=blacklist)
+    names = blocked_names(blacklist)
     return (well_formed_people(people_lines).join(names, "name")
             .groupBy("name").agg(F.count(F.lit(1)).alias("n_dropped")))
 

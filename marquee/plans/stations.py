@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import signed_time
-from marquee.operators.joins import broadcast_if_bounded
 from marquee.operators.ranking import top_k_list, top_k_per_group
 from marquee.sources.tables import load
 
-MAX_DIMENSION_ROWS = 1_000_000
 DWELL_ORDER = [("dwell", "desc"), ("station", "asc")]
 
 
@@ -57,7 +55,7 @@ def top_stations(log: DataFrame, k: int = 2) -> DataFrame:
 def top_station_locations(log: DataFrame, locations: DataFrame, k: int = 2) -> DataFrame:
     """Top stations with coordinates. Ranking happens before the join, so a station
     without coordinates leaves a gap instead of promoting the next one."""
-    coords = broadcast_if_bounded(locations.select("station", "x", "y"), MAX_DIMENSION_ROWS)
+    coords = locations.select("station", "x", "y")
     return (top_stations(log, k).join(coords, "station")
             .select("phone", "rank", "station", "dwell", "x", "y"))
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import split_tokens
 from marquee.functions.udfs import register_functions
-from marquee.operators.partitioning import spread_thin_input
 from marquee.session import ensure_checkpoint_dir, unique_name, work_path
 from marquee.sinks.files import write_delimited_text
 from marquee.sources.tables import load
@@ -58,24 +57,27 @@ def word_count_by_topic(lines: DataFrame) -> DataFrame:
 
 
 def approx_top_words(lines: DataFrame, report_share: float = 0.005,
-                     reject_share: float = 0.0025, max_items_tracked: int = 100_000) -> DataFrame:
+                     reject_share: float = 0.0025, max_items_tracked: int = 16_384) -> DataFrame:
     """Frequent tokens with estimated counts, from a fixed-size frequent-items sketch.
 
-    One aggregation pass keeps a frequent-items sketch of ``max_items_tracked``
-    counters per task (Spark's ``approx_top_k``) and the token total N. Its count
-    error is a small fraction of N (about 3.5 / ``max_items_tracked``), far below the
-    gap between the two shares, so reporting tokens whose estimate reaches the
-    midpoint of the shares returns every token with at least ``report_share`` of N and
-    none with less than ``reject_share``.
+    Each group of input partitions keeps a sketch of ``max_items_tracked`` counters;
+    the few sketches are then combined. The count error is a small fraction of the token
+    total N (about 3.5 / ``max_items_tracked``), far below the gap between the two
+    shares, so reporting tokens whose estimate reaches the midpoint of the shares returns
+    every token with at least ``report_share`` of N and none with less than
+    ``reject_share``.
     """
     cutoff = (report_share + reject_share) / 2
     k = int(1 / reject_share) + 1
-    sketch = (tokens(lines)
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.expr(f"approx_top_k(word, {k}, {max_items_tracked})").alias("top")))
-    return (sketch.select("n", F.explode("top").alias("t"))
-                  .where(F.col("t.count") >= F.lit(cutoff) * F.col("n"))
-                  .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("est_cnt")))
+    parts = lines.select("line", F.pmod(F.spark_partition_id(), F.lit(256)).alias("part"))
+    sketches = (tokens(parts, keep=("part",)).groupBy("part")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.expr(f"approx_top_k_accumulate(word, {max_items_tracked})").alias("sketch")))
+    total = sketches.agg(F.sum("n").alias("n"),
+                         F.expr(f"approx_top_k_combine(sketch, {max_items_tracked})").alias("sketch"))
+    return (total.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("t"))
+                 .where(F.col("t.count") >= F.lit(cutoff) * F.col("n"))
+                 .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("est_cnt")))
 
 
 def sql_word_length(spark: SparkSession, lines: DataFrame) -> DataFrame:
@@ -86,28 +88,19 @@ def sql_word_length(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return spark.sql(f"SELECT word, mylength(word) AS length FROM {view}")
 
 
-def sql_word_count_udaf(spark: SparkSession, lines: DataFrame, max_group_rows: int = 1_000_000,
-                        hot_words: int = 10_000, max_items_tracked: int = 100_000) -> DataFrame:
+def sql_word_count_udaf(spark: SparkSession, lines: DataFrame,
+                        max_group_rows: int = 1_000_000) -> DataFrame:
     """Token counts computed by the registered ``myudfcount`` aggregate in SQL.
 
-    A pandas aggregate receives each group whole, so frequent tokens are split before
-    the aggregate runs: a frequent-items sketch (one bounded-memory pass) estimates the
-    counts of the ``hot_words`` most frequent tokens, each of those whose estimate
-    exceeds ``max_group_rows`` is spread over enough hash buckets of its occurrence
-    positions to keep every bucket near that size, and SQL adds the per-bucket counts,
-    the partial/merge split a counting aggregate allows. Other tokens form one group
-    each; none is larger than N / ``hot_words`` occurrences. The hot list has at most
-    ``hot_words`` rows by construction, so it is broadcast.
+    A pandas aggregate receives each group whole, so every token with more than
+    ``max_group_rows`` occurrences is first spread over enough hash buckets of its
+    positions to keep each near that size. SQL adds the counts of the buckets.
     """
     register_functions(spark)
     occurrences = lines.select("line_id", F.posexplode(split_tokens("line")).alias("pos", "word"))
-    sketch = occurrences.agg(
-        F.expr(f"approx_top_k(word, {int(hot_words)}, {int(max_items_tracked)})").alias("top"))
-    hot = (sketch.select(F.explode("top").alias("t"))
-           .where(F.col("t.count") > max_group_rows)
-           .select(F.col("t.item").alias("word"),
-                   F.ceil(F.col("t.count") / F.lit(max_group_rows)).cast("int").alias("buckets")))
-    salted = (occurrences.join(F.broadcast(hot), "word", "left")
+    large = (word_count(lines).where(F.col("cnt") > max_group_rows)
+             .select("word", F.ceil(F.col("cnt") / F.lit(max_group_rows)).cast("int").alias("buckets")))
+    salted = (occurrences.join(large, "word", "left")
               .select("word", F.when(F.col("buckets").isNull(), F.lit(0).cast("bigint"))
                                .otherwise(F.pmod(F.xxhash64("line_id", "pos"), F.col("buckets")))
                                .alias("bucket")))
@@ -120,8 +113,14 @@ def sql_word_count_udaf(spark: SparkSession, lines: DataFrame, max_group_rows: i
 
 
 def write_word_counts(counts: DataFrame, path: str) -> None:
-    """Write counts as text lines ``word<TAB>cnt``."""
-    write_delimited_text(counts, path, "\t", ["word", "cnt"])
+    """Write counts as text lines ``word cnt``; no word holds the space between them."""
+    write_delimited_text(counts, path, " ", ["word", "cnt"])
+
+
+def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Counts written by ``write_word_counts``; the empty word is kept."""
+    parts = F.split("value", " ")
+    return spark.read.text(path).select(parts[0].alias("word"), parts[1].cast("bigint").alias("cnt"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -129,7 +128,7 @@ def write_word_counts(counts: DataFrame, path: str) -> None:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_thin_input(load(spark, tables_dir, "text_lines"))
+    return load(spark, tables_dir, "text_lines")
 
 
 def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import sys
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
@@ -30,11 +31,10 @@ class KeyValueClient(Protocol):
 
 
 class FolderStoreClient:
-    """A key-value store kept as one small file per key in a shared folder.
+    """A key-value store kept as files of many entries in a shared POSIX folder.
 
-    Each value is written to a hidden temporary file and renamed over the key's file,
-    so readers see either the old or the new value. Suited to tests and modest
-    volumes on a shared POSIX file system; use a networked store in production.
+    Every batch becomes one file of ``key time value`` lines, moved into place once it is
+    complete. Reading takes the newest value of each key, so repeated writes are harmless.
     """
 
     def __init__(self, folder: str):
@@ -42,12 +42,12 @@ class FolderStoreClient:
         os.makedirs(folder, exist_ok=True)
 
     def set_many(self, items: list[tuple[str, str]]) -> None:
-        for key, value in items:
-            final = os.path.join(self.folder, quote(key, safe=""))
-            tmp = os.path.join(self.folder, f".tmp-{uuid.uuid4().hex}")
-            with open(tmp, "w", encoding="utf-8") as fh:
-                fh.write(value)
-            os.replace(tmp, final)
+        name = uuid.uuid4().hex
+        tmp = os.path.join(self.folder, f".tmp-{name}")
+        with open(tmp, "w", encoding="utf-8") as out:
+            for key, value in items:
+                out.write(f"{quote(key, safe='')} {time.time_ns()} {quote(value, safe='')}\n")
+        os.replace(tmp, os.path.join(self.folder, f"entries-{name}"))
 
     def close(self) -> None:
         pass
@@ -71,7 +71,10 @@ class RedisStoreClient:
 
 
 def folder_store(folder: str) -> Callable[[], KeyValueClient]:
+    """A store in ``folder``, which every executor must reach through its file system."""
     folder = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in folder:
+        raise ValueError(f"a folder store needs a mounted path, not {folder}")
     return lambda: FolderStoreClient(folder)
 
 
@@ -107,6 +110,7 @@ def write_key_values(df: DataFrame, key: str, value: str,
 
 def read_folder_store(spark: SparkSession, folder: str) -> DataFrame:
     """All entries of a folder-backed store as ``(store_key, store_value)`` rows."""
-    return (spark.read.text(folder, wholetext=True)
-                 .select(F.url_decode(F.col("_metadata.file_name")).alias("store_key"),
-                         F.col("value").alias("store_value")))
+    parts = F.split("value", " ")
+    return (spark.read.text(folder)
+                 .groupBy(F.url_decode(parts[0]).alias("store_key"))
+                 .agg(F.max_by(F.url_decode(parts[2]), parts[1].cast("bigint")).alias("store_value")))

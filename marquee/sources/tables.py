@@ -32,8 +32,7 @@ SCHEMAS: dict[str, str] = {
     "supplier": "s_suppkey BIGINT, s_name STRING, s_nationkey INT, s_acctbal DOUBLE",
 }
 
-# Dimensions whose size does not grow with the data; joins may broadcast them once a
-# bounded row count has been checked (see operators.joins.broadcast_if_bounded).
+# Dimensions whose size does not grow with the data.
 FIXED_DIMENSIONS = ("movies", "occupations", "station_loc", "blacklist")
 
 

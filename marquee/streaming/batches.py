@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marquee.sources.views import read_if_present
+
 
 def batch_folder(out_path: str, batch_id: int) -> str:
     return f"{out_path}/batch-{batch_id:012d}"
@@ -26,10 +27,7 @@ def write_batch(df: DataFrame, out_path: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, out_path: str, schema_ddl: str) -> DataFrame:
     """Every batch written under ``out_path`` (empty when none was written)."""
-    try:
-        return spark.read.schema(schema_ddl).parquet(f"{out_path}/batch-*")
-    except AnalysisException:
-        return spark.createDataFrame([], schema_ddl)
+    return read_if_present(spark, f"{out_path}/batch-*", schema_ddl)
 
 
 def per_batch(out_path: str, transform: Callable[[DataFrame], DataFrame]

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.columns import processing_time
 from marquee.functions.decode import people_line_columns
-from marquee.operators.joins import broadcast_if_bounded
-from marquee.plans.records import MAX_DIMENSION_ROWS, blocked_names
+from marquee.plans.records import blocked_names
 from marquee.streaming.batches import per_batch, read_batches, run_available, write_batch
 
 PEOPLE_SCHEMA = "arrival_ts TIMESTAMP, name STRING, sex STRING, age INT"
@@ -23,8 +22,8 @@ def run_blacklist_filter(spark: SparkSession, people_stream: DataFrame, blacklis
     """Parse each micro-batch of person lines; append passing records to ``out_path``
     and malformed lines to ``quarantine_path``. A record is dropped when its name has a
     blacklist listing with ``blocked`` true (exact, case-sensitive). The blacklist is
-    a static table joined to every micro-batch, broadcast behind a size check."""
-    blocked = broadcast_if_bounded(blocked_names(blacklist), MAX_DIMENSION_ROWS, source=blacklist)
+    a static table joined to every micro-batch."""
+    blocked = blocked_names(blacklist)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.select("arrival_ts", "line", *people_line_columns("line"))

@@ -74,15 +74,19 @@ def count_plain_batches(spark: SparkSession, lines_stream: DataFrame, out_path:
     return run_available(writer, checkpoint)
 
 
+def _summed(batches: DataFrame, *key: str) -> DataFrame:
+    """One row per key: an interval whose lines came in several micro-batches is added up."""
+    return batches.groupBy(*key).agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
 def interval_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_batches(spark, out_path, INTERVAL_COUNTS_SCHEMA)
+    return _summed(read_batches(spark, out_path, INTERVAL_COUNTS_SCHEMA), "batch_start", "word")
 
 
 def file_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_batches(spark, out_path, FILE_COUNTS_SCHEMA)
+    return _summed(read_batches(spark, out_path, FILE_COUNTS_SCHEMA), "file_minute", "word")
 
 
 def total_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Sum the per-batch counts written under ``out_path`` into one count per token."""
-    return (read_batches(spark, out_path, WORD_COUNTS_SCHEMA)
-            .groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt")))
+    return _summed(read_batches(spark, out_path, WORD_COUNTS_SCHEMA), "word")
