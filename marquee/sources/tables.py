@@ -32,8 +32,6 @@ SCHEMAS: dict[str, str] = {
     "supplier": "s_suppkey BIGINT, s_name STRING, s_nationkey INT, s_acctbal DOUBLE",
 }
 
-# Dimensions whose size does not grow with the data.
-FIXED_DIMENSIONS = ("movies", "occupations", "station_loc", "blacklist")
 
 
 def schema_of(name: str) -> StructType:
