@@ -44,7 +44,8 @@ def count_grams(labelled: DataFrame) -> DataFrame:
             toxic = part.column("label").to_numpy(zero_copy_only=False) > 0.5
             for rows, at in gram_rows(data, offsets):
                 document = np.searchsorted(offsets, at, "right") - 1
-                held = np.unique(document << GRAM_BITS | rows)
+                held = np.sort(document << GRAM_BITS | rows)
+                held = held[np.diff(held, prepend=-1) != 0]
                 of_toxic = toxic[held >> GRAM_BITS]
                 held &= (1 << GRAM_BITS) - 1
                 counts[0] += np.bincount(held[of_toxic], minlength=1 << GRAM_BITS)
@@ -82,15 +83,15 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(z.astype(np.float64), -30, 30)))
 
 
-def select_features(counts: np.ndarray, toxic: int, other: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the most telling n-grams and their log-count ratios."""
+def select_features(counts: DataFrame, toxic: int, other: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of the ``FEATURES`` most telling n-grams and their log-count ratios."""
+    p, q = F.col("toxic") + 1, F.col("other") + 1
+    ratio = F.log(p / (toxic + 2)) - F.log(q / (other + 2))
+    best = (counts.select("row", ratio.alias("ratio"), (F.abs(ratio) / F.sqrt(1 / p + 1 / q)).alias("telling"))
+                  .orderBy(F.desc("telling"), "row").limit(FEATURES).toPandas())
     slots = np.full(1 << GRAM_BITS, -1, np.int16)
-    p, q = counts[:, 1] + 1.0, counts[:, 2] + 1.0
-    ratios = np.log(p / (toxic + 2)) - np.log(q / (other + 2))
-    telling = np.abs(ratios) / np.sqrt(1 / p + 1 / q)
-    best = np.lexsort((counts[:, 0], -telling))[:FEATURES]
-    slots[counts[best, 0].astype(int)] = np.arange(len(best))
-    return slots, ratios[best]
+    slots[best["row"].to_numpy(np.int64)] = np.arange(len(best))
+    return slots, best["ratio"].to_numpy(np.float64)
 
 
 def fit_weights(model: ToxicityModel, present: np.ndarray, labels: np.ndarray,
@@ -122,8 +123,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
         "doc_id", F.col(label_col).cast("double").alias("label"))
     labelled = docs.select("doc_id", "text").join(marked, "doc_id")
     totals = marked.agg(F.count_if(F.col("label") > 0.5).alias("toxic"), F.count_if(F.col("label") <= 0.5).alias("other")).first()
-    counts = count_grams(labelled).toPandas().to_numpy()
-    slots, ratios = select_features(counts, totals["toxic"], totals["other"])
+    slots, ratios = select_features(count_grams(labelled), totals["toxic"], totals["other"])
     model = ToxicityModel(slots, ratios, np.zeros(len(ratios)))
 
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
