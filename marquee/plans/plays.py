@@ -151,6 +151,13 @@ def watch_sessions(play_log: DataFrame, max_gap_ms: int = MAX_GAP_MS,
     return interior.unionByName(edges)
 
 
+def viewer_minutes(play_log: DataFrame, max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
+    """Per movie the summed length of all its watching sessions, in minutes."""
+    length = F.sum(F.col("end_ms") - F.col("start_ms"))
+    return (watch_sessions(play_log, max_gap_ms).groupBy("movie_id")
+            .agg((length / F.lit(60_000.0)).alias("minutes")))
+
+
 def viewer_store_entries(viewers: DataFrame) -> DataFrame:
     """Key-value entries ``<user_id>_<window_end_ms>`` -> mean gap, deterministic per
     viewer and window so that rewriting an entry is harmless."""
@@ -267,6 +274,10 @@ def run_watch_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watch_sessions(_log(spark, tables_dir))
 
 
+def run_viewer_minutes_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return viewer_minutes(_log(spark, tables_dir))
+
+
 def run_viewer_gap_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every viewer entry to a folder-backed key-value store and return its contents."""
     folder = work_path(spark, "viewer_gap_store")
@@ -349,3 +360,7 @@ s AS (SELECT *, sum(new) OVER (PARTITION BY user_id, movie_id ORDER BY ts_ms) AS
 SELECT user_id, movie_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS n_events
 FROM s GROUP BY user_id, movie_id, sid
 """
+
+VIEWER_MINUTES_SQL = f"""
+SELECT movie_id, sum(end_ms - start_ms)::DOUBLE / 60000 AS minutes FROM ({WATCH_SESSIONS_SQL}) GROUP BY movie_id
+"""

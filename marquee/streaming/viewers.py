@@ -8,6 +8,10 @@ mode a window is emitted once, when the watermark (greatest event time seen minu
 applied to final values only. Update mode would emit a first event's gap of 0 and
 could not retract it later.
 
+A message timed more than ``LEAD_MS`` after its arrival (a wrong clock or unit) would push
+the watermark past honest events, so it never enters the stream's state. A second query,
+``run_early_events``, sets such events aside and ``flush_open_windows`` adds their windows.
+
 Every emitted row is written to the batch's output folder and upserted into a
 key-value store under ``<user_id>_<window_end_ms>``; both writes are idempotent, so a
 replayed batch changes nothing. When a bounded input is fully drained, windows still
@@ -18,28 +22,39 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.decode import decode_play_messages
+from marquee.operators.windows import assign_sliding_windows
 from marquee.plans.plays import EVENT_KEY, MAX_GAP_MS, SLIDE_MS, WINDOW_MS, viewer_store_entries
 from marquee.sinks.kv import KeyValueClient, write_key_values
+from marquee.sources.views import read_if_present
 from marquee.streaming.batches import read_batches, run_available, run_live, write_batch
 
 VIEWERS_SCHEMA = "window_start_ms BIGINT, window_end_ms BIGINT, user_id BIGINT, avg_gap_ms BIGINT"
 QUARANTINE_SCHEMA = "queue_partition INT, msg_offset BIGINT, arrival_ts TIMESTAMP, value STRING"
+EARLY_SCHEMA = "session STRING, movie_id BIGINT, user_id BIGINT, ts_ms BIGINT"
 DEFAULT_LATE_MS = 4 * 3600 * 1000
+# How far an event may be timed after its arrival, and the earliest time (year 1) a timestamp holds.
+LEAD_MS = 30 * 60 * 1000
+EARLIEST_MS = -62_135_596_800_000
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
     return decode_play_messages(messages, ["queue_partition", "msg_offset", "arrival_ts", "value"])
 
 
+def _timely() -> Column:
+    """Whether an event's time can drive the watermark; false without an arrival time."""
+    return F.coalesce(F.col("ts_ms").between(EARLIEST_MS, F.unix_millis("arrival_ts") + LEAD_MS), F.lit(False))
+
+
 def movie_events(messages: DataFrame, movie_id: int, late_ms: int = DEFAULT_LATE_MS) -> DataFrame:
     """Well-formed, de-duplicated play events of one movie with a watermarked event time."""
     return (decoded_messages(messages).where("valid")
-            .where(F.col("movie_id") == movie_id)
+            .where((F.col("movie_id") == movie_id) & _timely())
             .select(*EVENT_KEY, F.timestamp_millis("ts_ms").alias("event_time"))
             .withWatermark("event_time", f"{late_ms} milliseconds")
             .dropDuplicates(EVENT_KEY + ["event_time"]))
@@ -49,15 +64,22 @@ def _sliding(window_ms: int, slide_ms: int):
     return F.window("event_time", f"{window_ms} milliseconds", f"{slide_ms} milliseconds")
 
 
+def _window_bounds() -> list[Column]:
+    return [F.unix_millis(F.col("window.start")).alias("window_start_ms"),
+            F.unix_millis(F.col("window.end")).alias("window_end_ms")]
+
+
+def _measures() -> list[Column]:
+    return [F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"), F.count(F.lit(1)).alias("n")]
+
+
 def window_play_times(messages: DataFrame, movie_id: int, window_ms: int = WINDOW_MS,
                       slide_ms: int = SLIDE_MS, late_ms: int = DEFAULT_LATE_MS) -> DataFrame:
     """Streaming per (window, user) sorted play times; append mode emits each closed window."""
     events = movie_events(messages, movie_id, late_ms)
     return (events.groupBy(_sliding(window_ms, slide_ms).alias("window"), "user_id")
             .agg(F.sort_array(F.collect_list("ts_ms")).alias("times"))
-            .select(F.unix_millis(F.col("window.start")).alias("window_start_ms"),
-                    F.unix_millis(F.col("window.end")).alias("window_end_ms"),
-                    "user_id", "times"))
+            .select(*_window_bounds(), "user_id", "times"))
 
 
 def window_measures(messages: DataFrame, movie_id: int, window_ms: int = WINDOW_MS,
@@ -65,8 +87,7 @@ def window_measures(messages: DataFrame, movie_id: int, window_ms: int = WINDOW_
     """Streaming aggregate per (window, user): least and greatest ts_ms and event count."""
     events = movie_events(messages, movie_id, late_ms)
     return (events.groupBy(_sliding(window_ms, slide_ms).alias("window"), "user_id")
-            .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
-                 F.count(F.lit(1)).alias("n")))
+            .agg(*_measures()).select(*_window_bounds(), "user_id", "first_ms", "last_ms", "n"))
 
 
 def final_viewers(measures: DataFrame, max_gap_ms: int = MAX_GAP_MS,
@@ -75,9 +96,7 @@ def final_viewers(measures: DataFrame, max_gap_ms: int = MAX_GAP_MS,
     have at least ``min_events`` events there."""
     gap = F.expr("(last_ms - first_ms) div n")
     return (measures.where(F.col("n") >= min_events)
-            .select(F.unix_millis(F.col("window.start")).alias("window_start_ms"),
-                    F.unix_millis(F.col("window.end")).alias("window_end_ms"),
-                    "user_id", gap.alias("avg_gap_ms"))
+            .select("window_start_ms", "window_end_ms", "user_id", gap.alias("avg_gap_ms"))
             .where(F.col("avg_gap_ms") < max_gap_ms))
 
 
@@ -140,6 +159,15 @@ def run_play_quarantine(spark: SparkSession, messages_stream: DataFrame, out_pat
     return run_available(writer, checkpoint)
 
 
+def run_early_events(spark: SparkSession, messages_stream: DataFrame, out_path: str,
+                     checkpoint: str, movie_id: int) -> StreamingQuery:
+    """Append the movie's events that the viewer job leaves out because their time cannot
+    be trusted to drive the watermark to a Parquet folder."""
+    early = (decoded_messages(messages_stream).where("valid")
+             .where((F.col("movie_id") == movie_id) & ~_timely()).select(*EVENT_KEY))
+    return run_available(early.writeStream.format("parquet").option("path", out_path), checkpoint)
+
+
 def _aggregation_operator(spark: SparkSession, checkpoint: str) -> int:
     meta = spark.read.format("state-metadata").load(checkpoint).collect()
     ids = [r.operatorId for r in meta if r.operatorName == "stateStoreSave"]
@@ -150,19 +178,30 @@ def _aggregation_operator(spark: SparkSession, checkpoint: str) -> int:
 
 def flush_open_windows(spark: SparkSession, checkpoint: str, out_path: str,
                        store: Callable[[], KeyValueClient] | None = None,
-                       max_gap_ms: int = MAX_GAP_MS) -> None:
+                       max_gap_ms: int = MAX_GAP_MS, early_path: str | None = None,
+                       window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> None:
     """Emit, once, the windows still open in the aggregation state of a drained stream.
 
     Only for bounded inputs that have been fully processed: the watermark can no
     longer advance, so the state holds exactly the windows append mode has not yet
     emitted. They are read with the state data source and written like any batch.
+    Events that ``run_early_events`` set aside under ``early_path`` join those windows or
+    form their own; a viewer's window that was already emitted is never revised by them.
     """
     state = (spark.read.format("statestore")
              .option("operatorId", _aggregation_operator(spark, checkpoint))
              .load(checkpoint))
     # Aggregation buffers are stored in the order of the aggregate expressions.
     measures = (state.select("key.window", "key.user_id", "value.*")
-                .toDF("window", "user_id", "first_ms", "last_ms", "n"))
+                .toDF("window", "user_id", "first_ms", "last_ms", "n")
+                .select(*_window_bounds(), "user_id", "first_ms", "last_ms", "n"))
+    if early_path is not None:
+        key = ["window_start_ms", "window_end_ms", "user_id"]
+        events = read_if_present(spark, early_path, EARLY_SCHEMA).distinct()
+        early = (assign_sliding_windows(events, "ts_ms", window_ms, slide_ms).groupBy(*key).agg(*_measures())
+                 .join(viewers_output(spark, out_path).select(*key), key, "left_anti"))
+        measures = measures.unionByName(early).groupBy(*key).agg(
+            F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("n").alias("n"))
     _emit(final_viewers(measures, max_gap_ms), out_path, 10 ** 11, store)
 
 

@@ -8,6 +8,7 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
+from marquee.plans.plays import active_viewers
 from marquee.session import work_path
 from marquee.sinks.kv import folder_store, read_folder_store
 from marquee.streaming import people, viewers
@@ -105,6 +106,25 @@ def test_viewer_window_is_emitted_once_with_final_value(spark):
     assert keys == ["1_30000", "1_70000"]
 
 
+def test_times_in_other_units_do_not_close_windows(spark):
+    """One made-up message is timed in microseconds and one in nanoseconds; all viewers
+    of the batch job still come out, the later ones too."""
+    src, out, ck, early, early_ck = (work_path(spark, n) for n in ("esrc", "eout", "eck", "eearly", "eeck"))
+    start = int(ts(0).timestamp() * 1000)
+    times = [start, start * 1000, start * 1_000_000, start + 1000, start + 90_000, start + 95_000]
+    frames = [pd.DataFrame({"arrival_ts": [ts(i * 20)], "queue_partition": [0], "msg_offset": [i],
+                            "value": [f"s::7::{i % 2}::{t}"]}) for i, t in enumerate(times)]
+    write_batches(src, frames)
+    schema = "arrival_ts TIMESTAMP, queue_partition INT, msg_offset BIGINT, value STRING"
+    stream = replay_files(spark, src, schema)
+    viewers.run_early_events(spark, stream, early, early_ck, 7)
+    viewers.run_active_viewers(spark, stream, out, ck, 7, late_ms=60_000)
+    viewers.flush_open_windows(spark, ck, out, early_path=early)
+    expected = active_viewers(spark.read.schema(schema).parquet(src), 7)
+    got = sorted(map(tuple, viewers.viewers_output(spark, out).collect()))
+    assert got == sorted(map(tuple, expected.collect())) and len(got) > 8
+
+
 def test_window_play_times_stream(spark):
     src, out, ck = (work_path(spark, n) for n in ("wsrc", "wout", "wck"))
     rows = [("s::7::1::20000", 0), ("s::7::1::35000", 1), ("t::7::2::200000", 2)]
