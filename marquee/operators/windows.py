@@ -1,8 +1,15 @@
-"""Event-time sliding windows over epoch-millisecond columns."""
+"""Event-time sliding windows, and next-row and running-total windows over long series.
+
+The series helpers cut each key's rows into spans of time, work within every span, and
+carry one row per span across the borders, so a key with a large share of all rows is
+never sorted in one task.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,3 +32,31 @@ def assign_sliding_windows(df: DataFrame, ts_ms: str, size_ms: int, slide_ms: in
               .withColumn(start_col, F.explode(starts))
               .withColumn(end_col, F.try_add(F.col(start_col), size))
               .where(F.col(ts_ms) < F.col(end_col)))
+
+
+def distinct_with_next(df: DataFrame, key: Sequence[str], order: Sequence[str], span: int) -> DataFrame:
+    """The distinct (key, order) rows, each with ``next``: the ``order`` columns of the row
+    that follows it within its key, or null after the last.
+
+    ``order`` starts with an integer time; ``span`` is the length of a span in its unit.
+    """
+    parts, row = [*key, "span"], F.struct(*order)
+    cut = (df.select(*key, *order, F.floor(F.col(order[0]) / F.lit(span)).alias("span"))
+           .repartition(*parts).distinct())
+    within = F.lead(row).over(Window.partitionBy(*parts).orderBy(*order))
+    after = F.lead("head").over(Window.partitionBy(*key).orderBy("span"))
+    heads = cut.groupBy(*parts).agg(F.min(row).alias("head")).select(*parts, after.alias("after"))
+    return (cut.withColumn("within", within).join(heads, parts)
+            .select(*key, *order, F.coalesce("within", "after").alias("next")))
+
+
+def running_totals(df: DataFrame, key: Sequence[str], time: str, value: str, span: int) -> DataFrame:
+    """Add ``total``: the sum of ``value`` over the key's rows up to and including this time."""
+    parts = [*key, "span"]
+    cut = df.withColumn("span", F.floor(F.col(time) / F.lit(span))).repartition(*parts)
+    within = F.sum(value).over(Window.partitionBy(*parts).orderBy(time))
+    earlier = Window.partitionBy(*key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (cut.groupBy(*parts).agg(F.sum(value).alias("whole"))
+            .select(*parts, F.coalesce(F.sum("whole").over(earlier), F.lit(0)).alias("before")))
+    return (cut.withColumn("within", within).join(sums, parts)
+            .select(*df.columns, (F.col("before") + F.col("within")).alias("total")))

@@ -17,6 +17,7 @@ Plan shape shared by the jobs:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,36 @@ def _profiles(users: DataFrame, occupations: DataFrame) -> DataFrame:
                     .select("user_id", "gender", "age", "occupation"))
 
 
+# Names of the age codes in user profiles.
+AGE_BANDS = {1: "Under 18", 18: "18-24", 25: "25-34", 35: "35-44", 45: "45-49", 50: "50-55", 56: "56+"}
+AUDIENCE = ["gender", "age_band", "occupation"]
+
+
+def audience_cube(ratings: DataFrame, users: DataFrame, occupations: DataFrame) -> DataFrame:
+    """Rating counts and means by gender, age band and occupation, with every subtotal.
+
+    Null in one of the three columns means all its values; missing or unlisted ones read
+    'unknown'. A user listed with several profiles counts once in each row that any of them
+    matches. Ratings are added up per user first, so only one row per user is joined.
+    """
+    per_user = ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("n_rated"), F.sum("rating").alias("total"))
+    bands = F.create_map(*[F.lit(x) for pair in AGE_BANDS.items() for x in pair])
+    profiles = users.join(_occupation_names(occupations), "occupation_id", "left").select(
+        "user_id", F.nullif(strip_control("gender"), F.lit("")).alias("gender"),
+        F.try_element_at(bands, F.col("age")).alias("age_band"), "occupation")
+    named = per_user.join(profiles, "user_id", "left").withColumns(
+        {c: F.coalesce(c, F.lit("unknown")) for c in AUDIENCE})
+    cells = F.array(*[F.struct(*[(F.col(c) if kept else F.lit(None).cast("string")).alias(c)
+                                 for c, kept in zip(AUDIENCE, choice)])
+                      for choice in product([True, False], repeat=len(AUDIENCE))])
+    sums = ["n", "n_rated", "total"]
+    once = named.select("user_id", *sums, F.inline(cells)).distinct()
+    return once.groupBy(*AUDIENCE).agg(
+        F.sum("n").alias("n_ratings"),
+        F.try_divide(F.sum("total"), F.sum("n_rated")).alias("avg_rating"))
+
+
 def movie_viewers(ratings: DataFrame, users: DataFrame, occupations: DataFrame,
                   movie_id: int) -> DataFrame:
     """Every rating of one movie, with the rater's gender, age band and occupation name.
@@ -301,6 +332,11 @@ def run_movie_viewers(spark: SparkSession, tables_dir: str,
                          _t(spark, tables_dir, "occupations"), movie_id)
 
 
+def run_audience_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience_cube(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "users"),
+                         _t(spark, tables_dir, "occupations"))
+
+
 def run_rating_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_profiles(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "users"),
                            _t(spark, tables_dir, "occupations"))
@@ -557,3 +593,20 @@ k AS (SELECT g.genre, m.*, CAST(row_number() OVER (PARTITION BY g.genre
       ORDER BY m.avg_rating DESC, m.movie_id) AS INT) AS rank FROM m JOIN g USING (movie_id))
 SELECT genre, rank, movie_id, avg_rating, n_rated FROM k WHERE rank <= 5
 """
+
+AUDIENCE_CUBE_SQL = f"""
+WITH profiles AS (
+  SELECT DISTINCT user_id, coalesce(nullif({STRIP.format(c="gender")}, ''), 'unknown') AS gender,
+         CASE age WHEN 1 THEN 'Under 18' WHEN 18 THEN '18-24' WHEN 25 THEN '25-34' WHEN 35 THEN '35-44'
+                  WHEN 45 THEN '45-49' WHEN 50 THEN '50-55' WHEN 56 THEN '56+' ELSE 'unknown' END AS age_band,
+         coalesce(occupation, 'unknown') AS occupation
+  FROM users LEFT JOIN occupations USING (occupation_id)),
+raters AS (
+  SELECT r.user_id, coalesce(gender, 'unknown') AS gender, coalesce(age_band, 'unknown') AS age_band,
+         coalesce(occupation, 'unknown') AS occupation
+  FROM (SELECT DISTINCT user_id FROM ratings) r LEFT JOIN profiles p ON r.user_id = p.user_id),
+cells AS (SELECT user_id, gender, age_band, occupation FROM raters
+          GROUP BY user_id, CUBE (gender, age_band, occupation))
+SELECT gender, age_band, occupation, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM cells JOIN ratings USING (user_id) GROUP BY gender, age_band, occupation
+"""

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import mean_gap
 from marquee.functions.decode import decode_play_messages
 from marquee.operators.windows import assign_sliding_windows
-from marquee.session import ensure_checkpoint_dir, work_path
-from marquee.sinks.files import read_flagged, write_flagged
+from marquee.session import ensure_checkpoint_dir, unique_name, work_path
+from marquee.sinks.files import flagged_folder, write_flagged
 from marquee.sinks.kv import folder_store, read_folder_store, write_key_values
+from marquee.sources.catalog import create_database, register_folder
 from marquee.sources.views import read_if_present
 from marquee.sources.tables import load
 
@@ -45,16 +46,23 @@ def play_events(play_log: DataFrame) -> DataFrame:
             .select(*POSITION, "arrival_ts", *EVENT_KEY))
 
 
-def ingest_play_messages(spark: SparkSession, play_log: DataFrame, path: str) -> DataFrame:
-    """Decode messages in one pass into ``<path>/valid=true`` (events) and
-    ``<path>/valid=false`` (quarantine with raw value and position); return the events."""
-    write_flagged(decode_play_log(play_log), path, "valid")
-    return (read_flagged(spark, path, "valid", True)
-            .select(*POSITION, "arrival_ts", *EVENT_KEY))
+PLAY_EVENT_SCHEMA = ("queue_partition INT, msg_offset BIGINT, arrival_ts TIMESTAMP, session STRING, "
+                     "movie_id BIGINT, user_id BIGINT, ts_ms BIGINT")
+PLAY_QUARANTINE_SCHEMA = "queue_partition INT, msg_offset BIGINT, arrival_ts TIMESTAMP, value STRING"
+
 
+def ingest_play_messages(spark: SparkSession, play_log: DataFrame, path: str, database: str) -> DataFrame:
+    """Decode messages in one pass into two new tables and return the events.
 
-def quarantined_play_messages(spark: SparkSession, path: str) -> DataFrame:
-    return read_flagged(spark, path, "valid", False).select(*POSITION, "arrival_ts", "value")
+    ``<database>.play_events`` holds typed events, ``<database>.play_quarantine`` the raw value
+    and position of malformed messages. Their files lie under ``path``.
+    """
+    create_database(spark, database, f"{path}/database")
+    write_flagged(decode_play_log(play_log), f"{path}/messages", "valid")
+    for table, schema, valid in (("play_events", PLAY_EVENT_SCHEMA, True),
+                                 ("play_quarantine", PLAY_QUARANTINE_SCHEMA, False)):
+        register_folder(spark, f"{database}.{table}", schema, flagged_folder(f"{path}/messages", "valid", valid))
+    return spark.table(f"{database}.play_events")
 
 
 def movie_plays(play_log: DataFrame, movie_id: int) -> DataFrame:
@@ -246,7 +254,8 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ingest_play_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_play_messages(spark, _log(spark, tables_dir), work_path(spark, "play_messages"))
+    return ingest_play_messages(spark, _log(spark, tables_dir), work_path(spark, "play_messages"),
+                                unique_name("play_messages"))
 
 
 def run_upsert_play_events(spark: SparkSession, tables_dir: str) -> DataFrame:

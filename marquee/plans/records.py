@@ -12,8 +12,9 @@ from marquee.functions.decode import fail_on_invalid, people_line_columns
 from marquee.operators.aggregates import observe_totals
 from marquee.operators.ranking import sort_rows, top_k_per_group
 from marquee.session import unique_name, work_path
-from marquee.sinks.files import write_delimited_text, write_json, write_parquet
-from marquee.sources.catalog import create_database, save_table
+from marquee.sinks.files import (flagged_folder, write_delimited_text, write_flagged, write_json,
+                                 write_parquet)
+from marquee.sources.catalog import create_database, register_folder, save_table
 from marquee.sources.tables import SCHEMAS, load
 from marquee.sources.text import read_delimited, read_json
 
@@ -76,33 +77,22 @@ def ratings_text_roundtrip(spark: SparkSession, ratings: DataFrame, path: str) -
     return read_delimited(spark, path, "::", RATINGS_DDL)
 
 
-def validate_ratings(spark: SparkSession, ratings: DataFrame, database: str,
-                     database_location: str | None = None) -> DataFrame:
-    """Split ratings into valid rows and rejected rows with a reason, in one pass.
+def validate_ratings(spark: SparkSession, ratings: DataFrame, path: str, database: str) -> DataFrame:
+    """Split ratings in one pass into two new tables and return the valid rows.
 
-    Rows are written once to ``<database>.rating_checks`` partitioned by ``outcome``
-    ('valid', 'null_rating', 'null_ts'). Two catalog views expose the sides:
-    ``<database>.ratings`` (valid rows) and ``<database>.ratings_quarantine`` (rejected
-    rows with ``reason``); each reads only its own partitions. Returns the valid rows.
+    ``<database>.ratings`` holds rows with a rating and a time, ``<database>.ratings_quarantine``
+    the others with a ``reason``: 'null_rating' or 'null_ts'. Their files lie under ``path``.
     """
-    outcome = (F.when(F.col("rating").isNull(), "null_rating")
-                .when(F.col("ts").isNull(), "null_ts").otherwise("valid"))
-    create_database(spark, database, database_location)
-    checks = f"{database}.rating_checks"
-    save_table(ratings.select(*RATING_COLUMNS, outcome.alias("outcome")), checks,
-               partition_by=("outcome",))
-    columns = ", ".join(RATING_COLUMNS)
-    spark.sql(f"CREATE VIEW {database}.ratings AS "
-              f"SELECT {columns} FROM {checks} WHERE outcome = 'valid'")
-    spark.sql(f"CREATE VIEW {database}.ratings_quarantine AS "
-              f"SELECT {columns}, outcome AS reason FROM {checks} WHERE outcome <> 'valid'")
+    reason = F.when(F.col("rating").isNull(), "null_rating").when(F.col("ts").isNull(), "null_ts")
+    create_database(spark, database, f"{path}/database")
+    write_flagged(ratings.select(*RATING_COLUMNS, reason.alias("reason"), reason.isNull().alias("valid")),
+                  f"{path}/rows", "valid")
+    for table, schema, valid in (("ratings", RATINGS_DDL, True),
+                                 ("ratings_quarantine", f"{RATINGS_DDL}, reason STRING", False)):
+        register_folder(spark, f"{database}.{table}", schema, flagged_folder(f"{path}/rows", "valid", valid))
     return spark.table(f"{database}.ratings")
 
 
-def rating_quarantine(spark: SparkSession, database: str) -> DataFrame:
-    return spark.table(f"{database}.ratings_quarantine")
-
-
 def observed_rating_total(spark: SparkSession, ratings: DataFrame, path: str) -> DataFrame:
     """Write ratings unchanged to ``path`` and report the rating total and row count
     observed during that same write, without a second read."""
@@ -152,9 +142,8 @@ def run_ratings_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_validate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    database = unique_name("rating_checks")
-    return validate_ratings(spark, load(spark, tables_dir, "ratings"), database,
-                            work_path(spark, database))
+    return validate_ratings(spark, load(spark, tables_dir, "ratings"), work_path(spark, "rating_checks"),
+                            unique_name("rating_checks"))
 
 
 def run_observed_rating_total(spark: SparkSession, tables_dir: str) -> DataFrame:

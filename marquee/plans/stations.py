@@ -1,5 +1,6 @@
 """Cell-station analytics: dwell time per phone and station, the longest-dwell stations
-per phone (as rows, as lists, or with coordinates), and data-quality reports.
+per phone (as rows, as lists, or with coordinates), moves between stations, the peak load
+of each station, and data-quality reports.
 
 Dwell is the sum of exit times minus the sum of entry times, without pairing events:
 entries are negated (``signed_time``) so one partial-aggregated sum gives the answer.
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import signed_time
 from marquee.operators.ranking import top_k_list, top_k_per_group
+from marquee.operators.windows import distinct_with_next, running_totals
 from marquee.sources.tables import load
 
 DWELL_ORDER = [("dwell", "desc"), ("station", "asc")]
+DAY_SECONDS = 86_400
 
 
 def signed_station_times(log: DataFrame) -> DataFrame:
@@ -81,6 +84,50 @@ def phone_station_codes(log: DataFrame) -> DataFrame:
                         F.coalesce(F.col("n"), F.lit(0).cast("bigint")).alias("n"))
 
 
+def station_moves(log: DataFrame) -> DataFrame:
+    """How often phones enter one station right after another, and how long that takes.
+
+    Entries of a phone are ordered by time, then station; exits play no part. Entering
+    the same station twice is no move, and the later entry starts what follows.
+    """
+    entries = log.where((F.col("status") == 1) & F.col("ts").isNotNull())
+    steps = (distinct_with_next(entries, ["phone"], ["ts", "station"], DAY_SECONDS)
+             .where(F.col("next.station") != F.col("station")))
+    per_phone = steps.groupBy(F.col("station").alias("from_station"),
+                              F.col("next.station").alias("to_station"), "phone").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("next.ts") - F.col("ts")).alias("seconds"))
+    return per_phone.groupBy("from_station", "to_station").agg(
+        F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_phones"),
+        (F.sum("seconds") / F.sum("n")).alias("avg_seconds"))
+
+
+def station_visits(log: DataFrame) -> DataFrame:
+    """Entries directly followed by an exit of the same phone at the same station.
+
+    At equal times exits come first. Entries and exits without their partner are left out.
+    """
+    records = log.where(F.col("ts").isNotNull()).select(
+        "phone", "station", "ts", (F.col("status") == 1).alias("is_entry"))
+    return (distinct_with_next(records, ["phone", "station"], ["ts", "is_entry"], DAY_SECONDS)
+            .where(F.col("is_entry") & ~F.col("next.is_entry"))
+            .select("phone", "station", F.col("ts").alias("entered"), F.col("next.ts").alias("left")))
+
+
+def station_peak_load(log: DataFrame) -> DataFrame:
+    """The most phones present at each station in one second, and the first such second.
+
+    A phone is present from the second it enters up to the one before it leaves.
+    """
+    edges = F.array(F.struct(F.col("entered").alias("ts"), F.lit(1).alias("step")),
+                    F.struct(F.col("left").alias("ts"), F.lit(-1).alias("step")))
+    steps = (station_visits(log).select("station", F.inline(edges))
+             .groupBy("station", "ts").agg(F.sum("step").alias("step")))
+    top = F.max(F.struct("total", (-F.col("ts")).alias("before")))
+    return (running_totals(steps, ["station"], "ts", "step", DAY_SECONDS)
+            .groupBy("station").agg(top.alias("top"))
+            .select("station", F.col("top.total").alias("peak"), (-F.col("top.before")).alias("peak_ts")))
+
+
 # ---------------------------------------------------------------------------------------
 # Runners over a folder of input tables.
 
@@ -117,6 +164,14 @@ def run_phone_station_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phone_station_codes(_log(spark, tables_dir))
 
 
+def run_station_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_moves(_log(spark, tables_dir))
+
+
+def run_station_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_peak_load(_log(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect), default parameters.
 
@@ -159,3 +214,27 @@ SELECT phone, coalesce(string_agg(station, '-' ORDER BY station), '') AS codes,
        count(station) AS n
 FROM station_log GROUP BY phone
 """
+
+STATION_MOVES_SQL = """
+SELECT station AS from_station, next_station AS to_station, count(*) AS n_moves,
+       count(DISTINCT phone) AS n_phones, avg(next_ts - ts) AS avg_seconds
+FROM (SELECT *, lead(station) OVER w AS next_station, lead(ts) OVER w AS next_ts
+      FROM (SELECT DISTINCT phone, station, ts FROM station_log WHERE status = 1 AND ts IS NOT NULL)
+      WINDOW w AS (PARTITION BY phone ORDER BY ts, station))
+WHERE station <> next_station GROUP BY ALL
+"""
+
+STATION_PEAK_LOAD_SQL = """
+WITH records AS (SELECT DISTINCT phone, station, ts, status = 1 AS is_entry FROM station_log
+                 WHERE ts IS NOT NULL),
+visits AS (SELECT station, ts AS entered, next_ts AS gone
+           FROM (SELECT *, lead(ts) OVER w AS next_ts, lead(is_entry) OVER w AS next_entry FROM records
+                 WINDOW w AS (PARTITION BY phone, station ORDER BY ts, is_entry))
+           WHERE is_entry AND NOT next_entry),
+loads AS (SELECT a.station, a.entered, count(*) AS present
+          FROM (SELECT DISTINCT station, entered FROM visits) a
+          JOIN visits b ON a.station = b.station AND b.entered <= a.entered AND a.entered < b.gone
+          GROUP BY a.station, a.entered)
+SELECT station, max(present) AS peak, arg_min(entered, (-present, entered)) AS peak_ts
+FROM loads GROUP BY station
+"""

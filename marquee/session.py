@@ -43,11 +43,17 @@ def sized_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> di
 
 
 def build_session(master: str | None = None, app_name: str = "marquee",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  conf: dict[str, str] | None = None, persistent_catalog: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``persistent_catalog`` keeps databases and tables in the configured Hive metastore, so
+    that later sessions can read saved tables by name; the default catalog ends with the session.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if persistent_catalog:
+        builder = builder.enableHiveSupport()
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -1,39 +1,51 @@
-"""Streaming person records: blacklist filtering with a quarantine of malformed lines,
-and processing-time stamps."""
+"""Streaming person records: screening against a blacklist, with every record's outcome
+and processing time, and plain processing-time stamps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.functions.columns import processing_time
 from marquee.functions.decode import people_line_columns
 from marquee.plans.records import blocked_names
-from marquee.streaming.batches import per_batch, read_batches, run_available, write_batch
+from marquee.streaming.batches import per_batch, read_batches, run_available, run_live
 
-PEOPLE_SCHEMA = "arrival_ts TIMESTAMP, name STRING, sex STRING, age INT"
-PEOPLE_QUARANTINE_SCHEMA = "arrival_ts TIMESTAMP, line STRING"
+SCREENED_SCHEMA = ("arrival_ts TIMESTAMP, line STRING, name STRING, sex STRING, age INT, "
+                   "outcome STRING, proc_ms BIGINT")
 STAMPED_SCHEMA = "arrival_ts TIMESTAMP, line STRING, proc_ms BIGINT"
 
 
-def run_blacklist_filter(spark: SparkSession, people_stream: DataFrame, blacklist: DataFrame,
-                         out_path: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
-    """Parse each micro-batch of person lines; append passing records to ``out_path``
-    and malformed lines to ``quarantine_path``. A record is dropped when its name has a
-    blacklist listing with ``blocked`` true (exact, case-sensitive). The blacklist is
-    a static table joined to every micro-batch."""
-    blocked = blocked_names(blacklist)
+def screen_people(people_lines: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Every line with its parsed fields, ``outcome`` and processing time.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.select("arrival_ts", "line", *people_line_columns("line"))
-        write_batch(parsed.where(~F.col("valid")).select("arrival_ts", "line"),
-                    quarantine_path, batch_id)
-        passing = (parsed.where("valid").join(blocked, "name", "left_anti")
-                   .select("arrival_ts", "name", "sex", "age"))
-        write_batch(passing, out_path, batch_id)
+    The outcome is 'malformed', 'blocked' (the exact name has a blacklist listing with
+    ``blocked`` true) or 'passed'.
+    """
+    blocked = blocked_names(blacklist).withColumn("listed", F.lit(True))
+    outcome = F.when(~F.col("valid"), "malformed").when(F.col("listed"), "blocked").otherwise("passed")
+    return (people_lines.select("arrival_ts", "line", *people_line_columns("line"))
+            .join(blocked, "name", "left")
+            .select("arrival_ts", "line", "name", "sex", "age", outcome.alias("outcome"),
+                    processing_time().alias("proc_ms")))
 
-    return run_available(people_stream.writeStream.foreachBatch(handle), checkpoint)
+
+def _screening(people_stream: DataFrame, blacklist: DataFrame, out_path: str) -> DataStreamWriter:
+    return people_stream.writeStream.foreachBatch(
+        per_batch(out_path, lambda batch: screen_people(batch, blacklist)))
+
+
+def run_people_screen(spark: SparkSession, people_stream: DataFrame, blacklist: DataFrame,
+                      out_path: str, checkpoint: str) -> StreamingQuery:
+    """Screen all available lines, then stop."""
+    return run_available(_screening(people_stream, blacklist, out_path), checkpoint)
+
+
+def start_people_screen(spark: SparkSession, people_stream: DataFrame, blacklist: DataFrame,
+                        out_path: str, checkpoint: str, interval: str = "2 seconds") -> StreamingQuery:
+    """Screen a live feed at a fixed interval until the returned query is stopped."""
+    return run_live(_screening(people_stream, blacklist, out_path), checkpoint, interval)
 
 
 def run_processing_stamp(spark: SparkSession, people_stream: DataFrame, out_path: str,
@@ -44,12 +56,17 @@ def run_processing_stamp(spark: SparkSession, people_stream: DataFrame, out_path
     return run_available(people_stream.writeStream.foreachBatch(stamp), checkpoint)
 
 
+def screened_people(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_batches(spark, out_path, SCREENED_SCHEMA)
+
+
 def passing_people(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_batches(spark, out_path, PEOPLE_SCHEMA)
+    return (screened_people(spark, out_path).where(F.col("outcome") == "passed")
+            .select("arrival_ts", "name", "sex", "age"))
 
 
-def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
-    return read_batches(spark, path, PEOPLE_QUARANTINE_SCHEMA)
+def quarantined_lines(spark: SparkSession, out_path: str) -> DataFrame:
+    return screened_people(spark, out_path).where(F.col("outcome") == "malformed").select("arrival_ts", "line")
 
 
 def stamped_lines(spark: SparkSession, out_path: str) -> DataFrame:

@@ -24,7 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.functions.decode import decode_play_messages
 from marquee.operators.windows import assign_sliding_windows
@@ -150,13 +150,22 @@ def run_window_play_times(spark: SparkSession, messages_stream: DataFrame, out_p
     return run_available(writer, checkpoint)
 
 
+def _quarantine_writer(messages_stream: DataFrame, out_path: str) -> DataStreamWriter:
+    bad = decoded_messages(messages_stream).where(~F.col("valid")).select(
+        "queue_partition", "msg_offset", "arrival_ts", "value")
+    return bad.writeStream.format("parquet").option("path", out_path)
+
+
 def run_play_quarantine(spark: SparkSession, messages_stream: DataFrame, out_path: str,
                         checkpoint: str) -> StreamingQuery:
     """Append malformed messages, with raw value and queue position, to a Parquet folder."""
-    bad = decoded_messages(messages_stream).where(~F.col("valid")).select(
-        "queue_partition", "msg_offset", "arrival_ts", "value")
-    writer = bad.writeStream.format("parquet").option("path", out_path)
-    return run_available(writer, checkpoint)
+    return run_available(_quarantine_writer(messages_stream, out_path), checkpoint)
+
+
+def start_play_quarantine(spark: SparkSession, messages_stream: DataFrame, out_path: str,
+                          checkpoint: str, interval: str = "10 seconds") -> StreamingQuery:
+    """Keep ``run_play_quarantine`` going on a live stream, beside ``start_active_viewers``."""
+    return run_live(_quarantine_writer(messages_stream, out_path), checkpoint, interval)
 
 
 def run_early_events(spark: SparkSession, messages_stream: DataFrame, out_path: str,

@@ -15,6 +15,8 @@ CASES = [
     (S.run_top_station_locations, S.TOP_STATION_LOCATIONS_SQL),
     (S.run_signed_station_times, S.SIGNED_STATION_TIMES_SQL),
     (S.run_phone_station_codes, S.PHONE_STATION_CODES_SQL),
+    (S.run_station_moves, S.STATION_MOVES_SQL),
+    (S.run_station_peak_load, S.STATION_PEAK_LOAD_SQL),
     (WL.run_url_hosts, WL.URL_HOSTS_SQL),
     (WL.run_distinct_hosts, WL.DISTINCT_HOSTS_SQL),
     (WL.run_host_hit_counts, WL.HOST_HIT_COUNTS_SQL),
@@ -22,6 +24,7 @@ CASES = [
     (WL.run_export_top_urls, WL.EXPORT_TOP_URLS_SQL),
     (A.run_daily_access_counts, A.DAILY_ACCESS_COUNTS_SQL),
     (A.run_daily_action_counts, A.DAILY_ACTION_COUNTS_SQL),
+    (A.run_visitor_retention, A.VISITOR_RETENTION_SQL),
 ]
 
 
@@ -84,3 +87,14 @@ def test_station_codes_keep_repeats_and_skip_nulls(spark):
         "phone string, ts bigint, station string, status int")
     got = {r.phone: (r.codes, r.n) for r in S.phone_station_codes(log).collect()}
     assert got == {"p": ("a-a-b", 3), "q": ("", 0)}
+
+
+def test_moves_and_visits_across_days(spark):
+    """Made-up records: a stay over midnight, one without exit, and two phones that just miss each other."""
+    day = 86_400
+    rows = [("p", day - 10, "a", 1), ("p", 3 * day, "a", 0), ("p", 3 * day, "b", 1), ("q", day, "a", 1),
+            ("q", day + 5, "a", 0), ("r", day + 5, "a", 1), ("r", day + 9, "a", 0), ("q", 9 * day, "b", 1)]
+    log = spark.createDataFrame(rows * 2, "phone string, ts bigint, station string, status int")
+    moves = sorted(tuple(r) for r in S.station_moves(log).collect())
+    assert moves == [("a", "b", 2, 2, (2 * day + 10 + 8 * day) / 2)]
+    assert [tuple(r) for r in S.station_peak_load(log).collect()] == [("a", 2, day)]

@@ -21,6 +21,7 @@ CASES = [
     (M.run_titled_ratings, M.TITLED_RATINGS_SQL, False),
     (M.run_cohort_ratings, M.COHORT_RATINGS_SQL, False),
     (M.run_movie_rating_summary, M.MOVIE_RATING_SUMMARY_SQL, False),
+    (M.run_audience_cube, M.AUDIENCE_CUBE_SQL, False),
     (M.run_user_rating_activity, M.USER_RATING_ACTIVITY_SQL, False),
     (M.run_user_rating_lists, M.USER_RATING_LISTS_SQL, False),
     (M.run_rating_distribution_per_movie, M.RATING_DISTRIBUTION_PER_MOVIE_SQL, False),

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Row
 
 from marquee.plans import records as R
-from marquee.session import unique_name
+from marquee.session import unique_name, work_path
 from marquee.sources.tables import load
 from marquee.sources.text import parse_delimited
 from tests.oracle import assert_same_rows, duck
@@ -28,8 +28,8 @@ def test_matches_reference_sql(spark, request, which, job, sql):
 
 def test_validation_loses_nothing(spark, odd):
     db = unique_name("checks")
-    valid = R.validate_ratings(spark, load(spark, odd, "ratings"), db)
-    bad = R.rating_quarantine(spark, db)
+    valid = R.validate_ratings(spark, load(spark, odd, "ratings"), work_path(spark, db), db)
+    bad = spark.table(f"{db}.ratings_quarantine")
     n = duck(odd).execute("SELECT count(*) FROM ratings").fetchall()[0][0]
     assert valid.count() + bad.count() == n
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}

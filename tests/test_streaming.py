@@ -76,16 +76,26 @@ def test_queue_values_decode_as_text(spark):
 
 
 def test_blacklist_stream(spark):
-    src, out, bad, ck = (work_path(spark, n) for n in ("blsrc", "blout", "blbad", "blck"))
+    src, out, ck = (work_path(spark, n) for n in ("blsrc", "blout", "blck"))
     # Made-up names for the test.
-    write_batches(src, [pd.DataFrame({"arrival_ts": [ts(0)] * 4,
+    write_batches(f"{src}/a", [pd.DataFrame({"arrival_ts": [ts(0)] * 4,
                                       "line": ["a,M,1", "b,F,2", "c,M,x", "d,F, 4 ,extra"]})])
     flags = spark.createDataFrame([("a", True), ("b", False), ("b", False)], "name string, blocked boolean")
-    people.run_blacklist_filter(spark, replay_files(spark, src, "arrival_ts TIMESTAMP, line STRING"),
-                                flags, out, bad, ck)
+    stream = replay_files(spark, f"{src}/*", "arrival_ts TIMESTAMP, line STRING")
+    people.run_people_screen(spark, stream, flags, out, ck)
     assert sorted((r.name, r.age) for r in people.passing_people(spark, out).collect()) == \
         [("b", 2), ("d", 4)]
-    assert [r.line for r in people.quarantined_lines(spark, bad).collect()] == ["c,M,x"]
+    assert [r.line for r in people.quarantined_lines(spark, out).collect()] == ["c,M,x"]
+    # A live run on the same checkpoint goes on after the records already screened.
+    write_batches(f"{src}/b", [pd.DataFrame({"arrival_ts": [ts(9)], "line": ["a,F,7"]})])
+    query = people.start_people_screen(spark, stream, flags, out, ck, "0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    outcomes = sorted((r.line, r.outcome) for r in people.screened_people(spark, out).collect())
+    assert outcomes == [("a,F,7", "blocked"), ("a,M,1", "blocked"), ("b,F,2", "passed"),
+                        ("c,M,x", "malformed"), ("d,F, 4 ,extra", "passed")]
 
 
 def test_viewer_window_is_emitted_once_with_final_value(spark):
