@@ -35,15 +35,10 @@ DEFAULT_MOVIE_ID = 1193
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 
-def _occupation_names(occupations: DataFrame) -> DataFrame:
-    names = occupations.select("occupation_id", "occupation")
-    return names
-
-
 def _profiles(users: DataFrame, occupations: DataFrame) -> DataFrame:
     """Distinct (user_id, gender, age, occupation) for users with a known occupation."""
     versions = users.select("user_id", "gender", "age", "occupation_id").distinct()
-    return (versions.join(_occupation_names(occupations), "occupation_id")
+    return (versions.join(occupations.select("occupation_id", "occupation"), "occupation_id")
                     .select("user_id", "gender", "age", "occupation"))
 
 
@@ -62,7 +57,7 @@ def audience_cube(ratings: DataFrame, users: DataFrame, occupations: DataFrame)
     per_user = ratings.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.count("rating").alias("n_rated"), F.sum("rating").alias("total"))
     bands = F.create_map(*[F.lit(x) for pair in AGE_BANDS.items() for x in pair])
-    profiles = users.join(_occupation_names(occupations), "occupation_id", "left").select(
+    profiles = users.join(occupations.select("occupation_id", "occupation"), "occupation_id", "left").select(
         "user_id", F.nullif(strip_control("gender"), F.lit("")).alias("gender"),
         F.try_element_at(bands, F.col("age")).alias("age_band"), "occupation")
     named = per_user.join(profiles, "user_id", "left").withColumns(
@@ -141,7 +136,7 @@ def top_movies_by_gender(ratings: DataFrame, users: DataFrame,
 def top_movies_by_occupation(ratings: DataFrame, users: DataFrame, occupations: DataFrame,
                              k: int = 10) -> DataFrame:
     """Each known occupation's most-rated movies, with the occupation name."""
-    names = _occupation_names(occupations)
+    names = occupations.select("occupation_id", "occupation")
     cohorts = (users.select("user_id", "occupation_id").distinct()
                     .join(names.select("occupation_id"), "occupation_id", "left_semi"))
     counts = (ratings.select("user_id", "movie_id").join(cohorts, "user_id")

@@ -66,8 +66,12 @@ def ingest_play_messages(spark: SparkSession, play_log: DataFrame, path: str, da
 
 
 def movie_plays(play_log: DataFrame, movie_id: int) -> DataFrame:
-    """Distinct (session, movie, user, ts_ms) play events of one movie."""
-    return (play_events(play_log).where(F.col("movie_id") == movie_id)
+    """Distinct (session, movie, user, ts_ms) play events of one movie.
+
+    Messages without the digits of its id are left out before any is split.
+    """
+    likely = play_log.where(F.contains(F.col("value"), F.lit(str(abs(movie_id)))))
+    return (play_events(likely).where(F.col("movie_id") == movie_id)
             .select(*EVENT_KEY).distinct())
 
 
@@ -94,8 +98,9 @@ def active_viewers(play_log: DataFrame, movie_id: int = DEFAULT_MOVIE_ID,
 
 
 def viewer_counts_per_window(viewers: DataFrame) -> DataFrame:
+    """Viewers per window, from rows that hold each user once per window."""
     return (viewers.groupBy("window_start_ms", "window_end_ms")
-            .agg(F.count_distinct("user_id").alias("n_viewers")))
+            .agg(F.count(F.lit(1)).alias("n_viewers")))
 
 
 def sliding_window_play_times(play_log: DataFrame, movie_id: int = DEFAULT_MOVIE_ID,

@@ -27,12 +27,12 @@ DEFAULT_CONF = {
 def sized_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Partition settings for an input of ``input_bytes``.
 
-    Scans read splits of ``partition_bytes``; shuffles start with about one partition
-    per ``partition_bytes`` of input (at least 200), and adaptive execution coalesces
-    them toward the same advisory size once real shuffle sizes are known, or splits
-    skewed ones.
+    Scans read splits of ``partition_bytes``; shuffles start with one partition per four
+    splits (at least 200), which keeps the blocks that map tasks write from getting tiny,
+    and adaptive execution coalesces or splits them toward the advisory size once real
+    shuffle sizes are known.
     """
-    initial = max(200, -(-input_bytes // partition_bytes))
+    initial = max(200, -(-input_bytes // (4 * partition_bytes)))
     size = str(partition_bytes)
     return {
         "spark.sql.files.maxPartitionBytes": size,

@@ -50,7 +50,7 @@ def test_sized_conf_scales_with_input():
     from marquee.session import sized_conf
     small, large = sized_conf(10 * 2**20), sized_conf(100 * 2**40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // 2**30  # a gigabyte each
 
 
 def test_load_delimited_file_replaces_contents(spark):

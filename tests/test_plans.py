@@ -17,6 +17,10 @@ def test_movie_filter_reaches_scan(spark, sf001):
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in plan
 
 
+def test_movie_digits_reach_the_player_log_scan(spark, sf001):
+    assert "StringContains(value,1193)" in plan_of(plays.run_active_viewers(spark, sf001))
+
+
 @pytest.mark.parametrize("job", [weblog.run_top_urls_per_host, movies.run_top_movies_by_gender,
                                  stations.run_top_stations])
 def test_grouped_top_k_is_limited_before_shuffle(spark, sf001, job):
