@@ -48,6 +48,8 @@ def sql_rows(tables_dir: str, sql: str) -> list[tuple]:
 
 
 def assert_same_rows(df, tables_dir: str, sql: str, ordered: bool = False):
+    names = [column[0] for column in duck(tables_dir).execute(f"DESCRIBE {sql}").fetchall()]
+    assert df.columns == names, f"columns {df.columns} != {names}"
     got = rows_of(df)
     want = sql_rows(tables_dir, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
