@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (bpe, decontaminate, lines, quality, sharding, simhash, sketch, substrings,
+from marquee.llm import (bpe, decontaminate, lines, merkle, quality, sharding, simhash, sketch, substrings,
                          suffixes, toxicity)
 
 
@@ -123,3 +123,13 @@ def earlier_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every word covered by a 50-word passage of a document with a smaller id."""
     kept = substrings.remove_repeated_words(_documents(spark, tables_dir), 50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove that each row belongs to the dataset, and check a copy in which every seventh id's row was altered."""
+    docs = _table(spark, tables_dir, "documents")
+    altered = F.when(fold(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    proofs = merkle.manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], claims={"n_chars": altered})
+    siblings = F.array_join(F.transform("witness", lambda step: F.substring(step, 2, 64)), "")
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
