@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (bpe, decontaminate, lines, merkle, quality, sharding, simhash, sketch, substrings,
-                         suffixes, toxicity)
+from marquee.llm import (align, bpe, decontaminate, lines, merkle, quality, sharding, simhash, sketch,
+                         substrings, suffixes, toxicity)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -133,3 +133,11 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     siblings = F.array_join(F.transform("witness", lambda step: F.substring(step, 2, 64)), "")
     return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link the tokens that a byte-level BPE and a piece tokenizer cut from the same bytes of each text."""
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = align.load_pair(spark, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return align.align_tokens(_documents(spark, tables_dir), pair).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
