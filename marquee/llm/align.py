@@ -13,6 +13,7 @@ it with the counts of the whole corpus moves one row per pair and block, not per
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -34,6 +35,12 @@ from marquee.llm.shipping import share
 from marquee.session import work_path
 
 PIECE_WORK, BLOCK_BYTES, ENCODE_BYTES = 1 << 14, 4_000_000, 500_000
+CACHE_BYTES = 40_000_000
+
+# Byte-level vocabularies never join text across the start of " word", so such chunks are
+# encoded once each. White space before another space or a line break stays in one chunk.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?= [^{SPACE}])|[{SPACE}]+[^{SPACE}]*")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -63,15 +70,28 @@ class TokenizerPair:
         self.a_names, self.b_names = (np.array([[f"{i}{end}" for i in range(n)] for end in ends], object)
                                       for n, ends in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;")))
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
+        #: Each chunk's ids as 32-bit numbers; ``lossy`` holds the chunks that they do not spell.
+        self.cache: dict[str, bytes] = {}
+        self.lossy: set[str] = set()
+        self.cached_bytes = 0
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of each text on both sides; none where the tokens do not spell the text."""
         spaced = [" " + (text or "") for text in texts]
-        for text, a, b in zip(spaced, self.a.encode_batch_fast(spaced, add_special_tokens=False),
-                              self.b.encode([text or "" for text in texts], num_threads=1)):
-            wanted, ids = text.encode(), a.ids
-            same = (len(wanted) > 1 and b"".join([self.a_bytes[i] for i in ids]) == wanted
-                    and b"".join([self.b_bytes[i] for i in b]) == wanted)
-            yield (ids, b) if same else ([], [])
+        chunks = [CHUNK.findall(text) for text in spaced]
+        if self.cached_bytes > CACHE_BYTES:
+            self.cache, self.lossy, self.cached_bytes = {}, set(), 0
+        new = list(set().union(*chunks).difference(self.cache))
+        for chunk, encoded in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False)):
+            self.cache[chunk] = np.array(encoded.ids, np.int32).tobytes()
+            self.cached_bytes += 200 + 4 * len(chunk)
+            if b"".join([self.a_bytes[i] for i in encoded.ids]) != chunk.encode():
+                self.lossy.add(chunk)
+        for text, own, b in zip(spaced, chunks, self.b.encode([text or "" for text in texts], num_threads=1)):
+            same = (len(text) > 1 and self.lossy.isdisjoint(own)
+                    and b"".join(map(self.b_bytes.__getitem__, b)) == text.encode())
+            a = b"".join(map(self.cache.__getitem__, own)) if same else b""
+            yield np.frombuffer(a, np.int32), np.array(b if same else [], np.int32)
 
 
 def merge_pieces(a: np.ndarray, b: np.ndarray, work: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,8 +152,8 @@ def align_block(pair: TokenizerPair, texts: pa.Array) -> tuple[dict[str, pa.Arra
         for both in pair.encode(part.column("text").to_pylist()):
             for side in (0, 1):
                 sizes[side].append(len(both[side]))
-                ids[side].append(np.array(both[side], np.int64))
-    (n_a, n_b), (a, b) = (np.array(s, np.int64) for s in sizes), map(np.concatenate, ids)
+                ids[side].append(both[side])
+    (n_a, n_b), (a, b) = (np.array(s, np.int64) for s in sizes), (np.concatenate(i).astype(np.int64) for i in ids)
     group_a, group_b = groups_of(np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b]))
     owner = np.zeros(group_a[-1] + 1 if len(a) else 0, np.int64)
     owner[group_a] = np.repeat(np.arange(len(texts)), n_a)

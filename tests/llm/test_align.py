@@ -75,3 +75,15 @@ def test_pieces_are_stitched(work):
         common = np.intersect1d(a, b)
         got = align.groups_of(a.astype(np.int64), b.astype(np.int64), work)
         assert all((g == np.searchsorted(common, side)).all() for g, side in zip(got, (a, b)))
+
+
+def test_chunks_encode_like_whole_texts():
+    """White space of every kind, made up to sit between, before and after words and marks."""
+    pair = align.PairFiles(open(FILES[0], encoding="utf-8").read(), open(FILES[1], "rb").read()).tokenizers
+    rng = np.random.default_rng(4)
+    parts = ["a", "word", "!", "'s", "7", "é", "日本", " ", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u3000", "🙂"]
+    texts = ["".join(rng.choice(parts, 12)) for _ in range(3000)]
+    whole = [e.ids for e in pair.a.encode_batch([" " + text for text in texts], add_special_tokens=False)]
+    got = [a.tolist() for a, _ in pair.encode(texts)]
+    assert sum(map(bool, got)) > 1000
+    assert all(a == b for a, b in zip(got, whole) if a)
