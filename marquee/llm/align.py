@@ -88,7 +88,7 @@ class TokenizerPair:
             if b"".join([self.a_bytes[i] for i in encoded.ids]) != chunk.encode():
                 self.lossy.add(chunk)
         for text, own, b in zip(spaced, chunks, self.b.encode([text or "" for text in texts], num_threads=1)):
-            same = (len(text) > 1 and self.lossy.isdisjoint(own)
+            same = (len(text) > 1 and (not self.lossy or self.lossy.isdisjoint(own))
                     and b"".join(map(self.b_bytes.__getitem__, b)) == text.encode())
             a = b"".join(map(self.cache.__getitem__, own)) if same else b""
             yield np.frombuffer(a, np.int32), np.array(b if same else [], np.int32)

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import (align, bpe, decontaminate, lines, merkle, quality, sharding, simhash, sketch,
-                         substrings, suffixes, toxicity)
+from marquee.llm import (align, bpe, decontaminate, lines, merkle, private, quality, sharding, simhash,
+                         sketch, substrings, suffixes, toxicity)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -141,3 +141,15 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     pair = align.load_pair(spark, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
     return align.align_tokens(_documents(spark, tables_dir), pair).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data in each text, and the words that reveal it."""
+    found = private.sanitise(_documents(spark, tables_dir))
+    counts = [F.expr(f"CAST(size(filter(private, s -> s.kind = '{kind}')) AS BIGINT) AS n_{kind}") for kind in private.PATTERNS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("private")), 256).alias("base_sha256"),
+                        listed(F.concat("private", "revealing")).alias("spans"), F.sha2("sanitised", 256).alias("sanitised_sha256"))
