@@ -110,8 +110,9 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, min_docs: int, thresho
                     .where(F.col("n_both") >= min_docs)
                     .select(F.substring_index("pair", "\0", 1).alias("value"), F.substring_index("pair", "\0", -1).alias("term"),
                             "n_both"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), MARK, -1))).alias("term"))
-    spread = words.join(both.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    # Counted before the join, so that each task sends a word once.
+    spread = (docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), MARK, -1))).alias("term"))
+                  .groupBy("term").agg(F.count("*").alias("n_term")))
     n_docs = docs.agg(F.count("*").alias("n_docs"))  # one row
     own = F.log(F.col("n_docs") / F.col("n_value"))
     share = 1 + F.log(F.col("n_both") / F.col("n_term")) / own
