@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -35,12 +36,12 @@ from marquee.llm.shipping import share
 from marquee.session import work_path
 
 PIECE_WORK, BLOCK_BYTES, ENCODE_BYTES = 1 << 14, 4_000_000, 500_000
-CACHE_BYTES = 40_000_000
+CACHED_CHUNKS = 400_000
 
-# Byte-level vocabularies never join text across the start of " word", so such chunks are
-# encoded once each. White space before another space or a line break stays in one chunk.
+# Neither kind of vocabulary joins text across the start of " word" after another word, so
+# texts are cut there and each chunk is encoded once. Other white space stays inside a chunk.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?= [^{SPACE}])|[{SPACE}]+[^{SPACE}]*")
+CHUNK = re.compile(f" [{SPACE}]*[^{SPACE}]*(?:(?! [^{SPACE}])[{SPACE}]+[^{SPACE}]*)*")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -70,28 +71,31 @@ class TokenizerPair:
         self.a_names, self.b_names = (np.array([[f"{i}{end}" for i in range(n)] for end in ends], object)
                                       for n, ends in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;")))
 
-        #: Each chunk's ids as 32-bit numbers; ``lossy`` holds the chunks that they do not spell.
-        self.cache: dict[str, bytes] = {}
+        if any("▁" in self.b.id_to_piece(i).lstrip("▁") for i in range(len(self.b_bytes))):
+            raise ValueError("pieces that reach over two words are not supported")
+        #: The ids of known chunks on both sides, as 32-bit numbers, and chunks that they do not spell.
+        self.a_ids: dict[str, bytes] = {}
+        self.b_ids: dict[str, bytes] = {}
         self.lossy: set[str] = set()
-        self.cached_bytes = 0
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of each text on both sides; none where the tokens do not spell the text."""
-        spaced = [" " + (text or "") for text in texts]
-        chunks = [CHUNK.findall(text) for text in spaced]
-        if self.cached_bytes > CACHE_BYTES:
-            self.cache, self.lossy, self.cached_bytes = {}, set(), 0
-        new = list(set().union(*chunks).difference(self.cache))
-        for chunk, encoded in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False)):
-            self.cache[chunk] = np.array(encoded.ids, np.int32).tobytes()
-            self.cached_bytes += 200 + 4 * len(chunk)
-            if b"".join([self.a_bytes[i] for i in encoded.ids]) != chunk.encode():
+        chunks = [CHUNK.findall(" " + text) if text else [] for text in texts]
+        new = list(set().union(*chunks).difference(self.a_ids))
+        for chunk, a, b in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False),
+                               self.b.encode([chunk[1:] for chunk in new], num_threads=1)):
+            a, wanted = a.ids, chunk.encode()
+            self.a_ids[chunk], self.b_ids[chunk] = array("i", a).tobytes(), array("i", b).tobytes()
+            if b"".join([self.a_bytes[i] for i in a]) != wanted or b"".join([self.b_bytes[i] for i in b]) != wanted:
                 self.lossy.add(chunk)
-        for text, own, b in zip(spaced, chunks, self.b.encode([text or "" for text in texts], num_threads=1)):
-            same = (len(text) > 1 and (not self.lossy or self.lossy.isdisjoint(own))
-                    and b"".join(map(self.b_bytes.__getitem__, b)) == text.encode())
-            a = b"".join(map(self.cache.__getitem__, own)) if same else b""
-            yield np.frombuffer(a, np.int32), np.array(b if same else [], np.int32)
+        for own in chunks:
+            if self.lossy and not self.lossy.isdisjoint(own):
+                own = []
+            yield tuple(np.frombuffer(b"".join(map(side.__getitem__, own)), np.int32) for side in (self.a_ids, self.b_ids))
+        if len(self.a_ids) > CACHED_CHUNKS:  # frequent chunks came first and stay
+            for chunk in new:
+                del self.a_ids[chunk], self.b_ids[chunk]
+            self.lossy.difference_update(new)
 
 
 def merge_pieces(a: np.ndarray, b: np.ndarray, work: int) -> tuple[np.ndarray, np.ndarray]:

@@ -83,7 +83,8 @@ def test_chunks_encode_like_whole_texts():
     rng = np.random.default_rng(4)
     parts = ["a", "word", "!", "'s", "7", "é", "日本", " ", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u3000", "🙂"]
     texts = ["".join(rng.choice(parts, 12)) for _ in range(3000)]
-    whole = [e.ids for e in pair.a.encode_batch([" " + text for text in texts], add_special_tokens=False)]
-    got = [a.tolist() for a, _ in pair.encode(texts)]
-    assert sum(map(bool, got)) > 1000
-    assert all(a == b for a, b in zip(got, whole) if a)
+    whole = [(a.ids, b) for a, b in zip(pair.a.encode_batch([" " + text for text in texts], add_special_tokens=False),
+                                        pair.b.encode(texts))]
+    got = [(a.tolist(), b.tolist()) for a, b in pair.encode(texts)]
+    assert sum(bool(a) for a, _ in got) > 1000
+    assert all(own == want for own, want in zip(got, whole) if own[0])
