@@ -1,8 +1,8 @@
 """Toxicity from character n-grams weighted by naive Bayes log-count ratios.
 
-Every n-gram of a text (A-Z as a-z, UTF-8 bytes) is a feature that is present or not. Its
-weight in the naive Bayes sense is the log ratio of how often toxic and other labelled
-texts hold it. The most telling n-grams, scaled by that ratio, feed a logistic regression.
+Every n-gram of a text (A-Z as a-z) is a feature that is present or not. Its weight in the
+naive Bayes sense is the log ratio of how often toxic and other labelled texts hold it. Every
+n-gram whose ratio cannot be chance, scaled by that ratio, feeds a logistic regression.
 """
 
 from __future__ import annotations
@@ -15,24 +15,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import text_buffer, text_slices
-from marquee.llm.hashing import BYTE_VALUES, gram_hash, prefix_sums
+from marquee.llm.batches import text_slices
+from marquee.llm.hashing import gram_hash, mix, prefix_sums
+from marquee.session import work_path
 
-GRAM_SIZES, GRAM_BITS, FEATURES = (4, 6, 8), 20, 2048
+GRAM_SIZES, GRAM_BITS = (4, 6, 8), 20
+SAMPLE_TASKS = 16
 
 
-def gram_rows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n-gram size the hashed row of every n-gram and its position in ``data``."""
-    lower = np.where((data >= 65) & (data <= 90), data + 32, data)
-    sums = prefix_sums(BYTE_VALUES[lower])
+def held_grams(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of a text's number and an n-gram's hashed row, in order; only ``known`` rows if given."""
+    words = [text or "" for text in texts.to_pylist()]
+    points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    ends = np.cumsum([len(word) for word in words])
+    lower = np.where((points >= 65) & (points <= 90), points + np.uint64(32), points)
+    sums, owner = prefix_sums(mix(lower + np.uint64(1))), np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
+    found = []
     for n in GRAM_SIZES:
         rows = (gram_hash(sums, n) >> np.uint64(64 - GRAM_BITS)).astype(np.int64)
-        inside = np.ones(len(rows), bool)
-        for back in range(1, n):  # an n-gram must not run into the next text
-            ends = offsets[1:-1] - back
-            inside[ends[(ends >= 0) & (ends < len(rows))]] = False
-        at = np.flatnonzero(inside)
-        yield rows[at], at
+        use = owner[:len(rows)] == owner[n - 1:]  # an n-gram must not run into the next text
+        if known is not None:
+            use &= known[rows]
+        found.append(owner[:len(rows)][use] << GRAM_BITS | rows[use])
+    held = np.sort(np.concatenate(found))
+    held = held[np.diff(held, prepend=-1) != 0]
+    return held >> GRAM_BITS, held & ((1 << GRAM_BITS) - 1)
 
 
 def count_grams(labelled: DataFrame) -> DataFrame:
@@ -40,17 +47,10 @@ def count_grams(labelled: DataFrame) -> DataFrame:
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << GRAM_BITS), np.int64)
         for part in text_slices(batches):
-            data, offsets = text_buffer(part.column("text"))
-            toxic = part.column("label").to_numpy(zero_copy_only=False) > 0.5
-            for rows, at in gram_rows(data, offsets):
-                document = np.searchsorted(offsets, at, "right") - 1
-                held = np.sort(document << GRAM_BITS | rows)
-                held = held[np.diff(held, prepend=-1) != 0]
-                of_toxic = toxic[held >> GRAM_BITS]
-                held &= (1 << GRAM_BITS) - 1
-                counts[0] += np.bincount(held[of_toxic], minlength=1 << GRAM_BITS)
-                counts[1] += np.bincount(held[~of_toxic], minlength=1 << GRAM_BITS)
-        # An n-gram in a single text of this task still counts: sums are exact.
+            text, rows = held_grams(part.column("text"))
+            other = part.column("label").to_numpy(zero_copy_only=False)[text] <= 0.5
+            for side in (0, 1):
+                counts[side] += np.bincount(rows[other == side], minlength=1 << GRAM_BITS)
         used = np.flatnonzero(counts.any(0))
         yield pa.record_batch([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])],
                               ["row", "toxic", "other"])
@@ -61,88 +61,75 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
 @dataclass
 class ToxicityModel:
-    """``slots`` gives each n-gram row its feature, or -1; features are scaled by ``ratios``."""
+    """What each n-gram row adds to the log odds; rows without evidence add nothing."""
 
-    slots: np.ndarray
-    ratios: np.ndarray
     weights: np.ndarray
     bias: float = 0.0
 
-    def present(self, texts: pa.Array) -> np.ndarray:
-        """A 0/1 matrix: which features each text holds."""
-        data, offsets = text_buffer(texts)
-        out = np.zeros((len(texts), len(self.ratios)), np.uint8)
-        for rows, at in gram_rows(data, offsets):
-            slot = self.slots[rows]
-            hit = slot >= 0
-            out[np.searchsorted(offsets, at[hit], "right") - 1, slot[hit]] = 1
-        return out
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        text, rows = held_grams(texts, self.weights != 0)
+        z = np.bincount(text, self.weights[rows], len(texts)) + self.bias
+        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        z = present.astype(np.float32) @ (self.ratios * self.weights).astype(np.float32) + self.bias
-        return 1 / (1 + np.exp(-np.clip(z.astype(np.float64), -30, 30)))
 
-
-def select_features(counts: DataFrame, toxic: int, other: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of the ``FEATURES`` most telling n-grams and their log-count ratios."""
-    p, q = F.col("toxic") + 1, F.col("other") + 1
-    ratio = F.log(p / (toxic + 2)) - F.log(q / (other + 2))
-    best = (counts.select("row", ratio.alias("ratio"), (F.abs(ratio) / F.sqrt(1 / p + 1 / q)).alias("telling"))
-                  .orderBy(F.desc("telling"), "row").limit(FEATURES).toPandas())
-    slots = np.full(1 << GRAM_BITS, -1, np.int16)
-    slots[best["row"].to_numpy(np.int64)] = np.arange(len(best))
-    return slots, best["ratio"].to_numpy(np.float64)
-
-
-def fit_weights(model: ToxicityModel, present: np.ndarray, labels: np.ndarray,
-                epochs: int = 30) -> ToxicityModel:
-    """Logistic regression on the scaled features, in shuffled mini-batches."""
-    rng = np.random.default_rng(5)
-    weights, bias, moments, step = np.zeros(present.shape[1]), 0.0, np.zeros((2, present.shape[1] + 1)), 0
+def fit_weights(ratios: np.ndarray, features: list[np.ndarray], labels: np.ndarray, epochs: int = 30) -> ToxicityModel:
+    """Logistic regression on the features that each text holds, scaled by ``ratios``, in shuffled mini-batches."""
+    rng, size = np.random.default_rng(5), len(ratios)
+    weights, bias, moments, step = np.zeros(size, np.float32), 0.0, np.zeros((2, size + 1), np.float32), 0
     for _ in range(epochs if len(labels) else 0):
         for batch in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 256)):
-            x = present[batch] * model.ratios
-            error = 1 / (1 + np.exp(-np.clip(x @ weights + bias, -30, 30))) - labels[batch]
-            slope = np.append(x.T @ error / len(batch) + 1e-4 * weights, error.mean())
+            held = np.concatenate([features[i] for i in batch])
+            text = np.repeat(np.arange(len(batch)), [len(features[i]) for i in batch])
+            z = np.bincount(text, (weights * ratios)[held], len(batch)) + bias
+            error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[batch]
+            slope = np.append(np.bincount(held, error[text], size) * ratios / len(batch) + 1e-4 * weights, error.mean())
             step += 1
-            moments += np.array([[0.1], [0.001]]) * (np.array([slope, slope * slope]) - moments)
+            moments += np.array([[0.1], [0.001]], np.float32) * (np.array([slope, slope * slope], np.float32) - moments)
             move = 0.01 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.999**step)) + 1e-8)
-            weights, bias = weights - move[:-1], bias - move[-1]
-    model.weights, model.bias = weights, float(bias)
-    return model
+            weights, bias = weights - move[:-1], bias - float(move[-1])
+    return ToxicityModel(weights * ratios, bias)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
-                 max_labelled: int = 10_000) -> ToxicityModel:
-    """Log-count ratios from all labelled texts; weights from at most ``max_labelled``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", max_labelled: int = 10_000,
+                 evidence: float = 4.0) -> ToxicityModel:
+    """Learn log-count ratios and weights from at most ``max_labelled`` labelled texts.
 
-    Beyond that bound the texts with the smallest hash of their ``doc_id`` are used. Rows
-    without a label are skipped. With no labels at all every score is one half.
+    Beyond that bound the texts with the smallest hash of their ``doc_id`` are used. An
+    n-gram counts if its log ratio is more than ``evidence`` standard errors away from zero,
+    which one in 16,000 n-grams would exceed by chance. Rows without a label are skipped. With
+    no labels at all every score is one half.
     """
     marked = labels.where(F.col(label_col).isNotNull()).select(
         "doc_id", F.col(label_col).cast("double").alias("label"))
-    labelled = docs.select("doc_id", "text").join(marked, "doc_id")
-    totals = marked.agg(F.count_if(F.col("label") > 0.5).alias("toxic"), F.count_if(F.col("label") <= 0.5).alias("other")).first()
-    slots, ratios = select_features(count_grams(labelled), totals["toxic"], totals["other"])
-    model = ToxicityModel(slots, ratios, np.zeros(len(ratios)))
+    chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labelled)
+    path = work_path(docs.sparkSession, "labelled-texts")
+    # The bound on labelled rows bounds the broadcast, the number of tasks and the results.
+    (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(SAMPLE_TASKS, "doc_id")
+         .write.parquet(path))
+    sample = docs.sparkSession.read.parquet(path)
+    totals = sample.agg(F.count_if(F.col("label") > 0.5).alias("toxic"), F.count_if(F.col("label") <= 0.5).alias("other")).first()
+    p, q = F.col("toxic") + 1, F.col("other") + 1
+    ratio = F.log(p / (totals["toxic"] + 2)) - F.log(q / (totals["other"] + 2))
+    telling = (count_grams(sample).select("row", ratio.alias("ratio"), F.sqrt(1 / p + 1 / q).alias("error"))
+                                  .where(F.abs("ratio") > evidence * F.col("error")).orderBy("row").toPandas())
+    slots = np.full(1 << GRAM_BITS, -1, np.int32)
+    slots[telling["row"]] = np.arange(len(telling))
 
     def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            packed = np.packbits(model.present(part.column("text")), axis=1)
-            yield pa.record_batch([part.column("doc_id"), part.column("label"),
-                                   pa.array([x.tobytes() for x in packed], pa.binary())],
-                                  ["doc_id", "label", "packed"])
+            text, rows = held_grams(part.column("text"), slots >= 0)
+            own = np.split(slots[rows], np.searchsorted(text, np.arange(1, len(part))))
+            yield pa.record_batch([part.column("doc_id"), part.column("label"), pa.array([x.tobytes() for x in own], pa.binary())],
+                                  ["doc_id", "label", "held"])
 
-    # The sample is bounded by max_labelled, which bounds the broadcast and the result.
-    chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labelled)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    rows = (texts.select("doc_id", "label", "text")
-            .mapInArrow(featurize, f"doc_id {kind}, label double, packed binary")
-            .orderBy("doc_id", "label").toPandas())
-    present = np.unpackbits(np.frombuffer(b"".join(rows["packed"]), np.uint8).reshape(len(rows), -(-len(ratios) // 8)),
-                            axis=1, count=len(ratios))
-    return fit_weights(model, present, rows["label"].to_numpy(np.float64))
+    kind = sample.schema["doc_id"].dataType.simpleString()
+    rows = (sample.select("doc_id", "label", "text").mapInArrow(featurize, f"doc_id {kind}, label double, held binary")
+                  .orderBy("doc_id", "label", "held").toPandas())
+    fitted = fit_weights(telling["ratio"].to_numpy(np.float32), [np.frombuffer(held, np.int32) for held in rows["held"]],
+                         rows["label"].to_numpy(np.float64))
+    weights = np.zeros(1 << GRAM_BITS, np.float32)
+    weights[telling["row"]] = fitted.weights
+    return ToxicityModel(weights, fitted.bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
@@ -153,8 +140,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            scores = model.probabilities(model.present(part.column("text")))
-            yield pa.record_batch([part.column("id"), pa.array(scores)], ["id", "score"])
+            yield pa.record_batch([part.column("id"), pa.array(model.probabilities(part.column("text")))], ["id", "score"])
 
     rows = docs.selectExpr(f"`{id_col}` AS id", f"`{text_col}` AS text")
     kind = rows.schema["id"].dataType.simpleString()
