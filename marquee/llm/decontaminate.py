@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from marquee.llm.batches import text_buffer, text_slices
 from marquee.llm.shipping import share
 
-Q = 8
-PASSAGE_BYTES = 512
+MAX_Q = 8
+PASSAGE_BYTES, MIN_BYTES = 512, 8
 BLOCK_BYTES = 8_000_000
 
 
@@ -28,41 +28,48 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from every position on, as one number each."""
-    n = max(0, len(data) - Q + 1)
-    out = np.zeros(n, np.uint64)
-    for shift in range(Q):
-        whole = data[shift:shift + (len(data) - shift) // Q * Q].view("<u8") if n else data[:0].view("<u8")
-        out[shift::Q] = whole[:len(out[shift::Q])]
-    return out
+def _grams(data: np.ndarray, q: int) -> np.ndarray:
+    """The ``q`` bytes from every position on, as one number each."""
+    n = max(0, len(data) - q + 1)
+    padded, out = np.append(data, np.zeros(2 * MAX_Q, np.uint8)), np.zeros(n, np.uint64)
+    for shift in range(MAX_Q):
+        whole = padded[shift:shift + (len(padded) - shift) // MAX_Q * MAX_Q].view("<u8")
+        out[shift::MAX_Q] = whole[:len(out[shift::MAX_Q])]
+    return out & np.uint64(2**(8 * q) - 1)
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
     return ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
 
 
+def cut_passages(items: list[tuple[object, str]], max_error: float) -> dict[int, list[tuple[object, np.ndarray, int]]]:
+    """Passages of bounded length with their edit limits, by the longest q-gram that finds them all.
+
+    Of n + 1 - q q-grams e edits destroy at most q e, so one is left if (e + 1) q <= n.
+    """
+    found: dict[int, list[tuple[object, np.ndarray, int]]] = {}
+    for item, text in items:
+        data = _lower(np.frombuffer((text or "").encode(), np.uint8))
+        for piece in np.array_split(data, max(1, -(-len(data) // PASSAGE_BYTES))):
+            edits = int(max_error * len(piece))
+            if len(piece) >= MIN_BYTES and edits < len(piece):
+                found.setdefault(min(MAX_Q, len(piece) // (edits + 1)), []).append((item, np.ascontiguousarray(piece), edits))
+    return found
+
+
 class PassageIndex:
-    """The q-grams of a block of benchmark texts, cut into passages of bounded length."""
-
-    def __init__(self, items: list[tuple[object, str]], max_error: float):
-        self.items, self.passages, self.edits = [], [], []
-        for item, text in items:
-            data = _lower(np.frombuffer((text or "").encode(), np.uint8))
-            for piece in np.array_split(data, max(1, -(-len(data) // PASSAGE_BYTES))):
-                if len(piece) >= Q:
-                    self.items.append(item)
-                    self.passages.append(np.ascontiguousarray(piece))
-                    # A bound of at least one shared q-gram needs (e + 1) q <= n.
-                    self.edits.append(min(int(max_error * len(piece)), len(piece) // Q - 1))
+    """The q-grams of passages that allow the same ``q``."""
+
+    def __init__(self, q: int, passages: list[tuple[object, np.ndarray, int]]):
+        self.q, (self.items, self.passages, self.edits) = q, zip(*passages)
         lengths = np.array([len(p) for p in self.passages], np.int64)
         self.limits = np.array(self.edits, np.int64)
-        self.needed = lengths + 1 - Q * (self.limits + 1)
-        grams = np.concatenate([np.zeros(0, np.uint64), *map(_grams, self.passages)])
+        self.needed = lengths + 1 - q * (self.limits + 1)
+        grams = np.concatenate([_grams(p, q) for p in self.passages])
         order = np.argsort(grams, kind="stable")
         self.grams = grams[order]
-        self.owner = np.repeat(np.arange(len(lengths)), np.maximum(lengths - Q + 1, 0))[order]
-        self.place = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(p) - Q + 1) for p in self.passages)])[order]
+        self.owner = np.repeat(np.arange(len(lengths)), lengths - q + 1)[order]
+        self.place = np.concatenate([np.arange(len(p) - q + 1) for p in self.passages])[order]
         first, copies = np.unique(self.grams, return_index=True, return_counts=True)[1:]
         self.copies = np.zeros(len(grams), np.int64)
         self.copies[first] = copies
@@ -71,7 +78,7 @@ class PassageIndex:
 
     def candidates(self, data: np.ndarray) -> np.ndarray:
         """Rows (passage, first diagonal of the band) that share enough q-grams with the data."""
-        grams = _grams(data)
+        grams = _grams(data, self.q)
         at = np.flatnonzero(self.maybe[_slot(grams)])
         low = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         real = self.grams[low] == grams[at]
@@ -93,11 +100,12 @@ class PassageIndex:
         passage, band = passage[enough], (found & ((1 << 36) - 1))[enough]
         return np.column_stack([passage, band * (self.limits[passage] + 1) - PASSAGE_BYTES])
 
-    def align(self, data: np.ndarray, passage: int, first: int) -> tuple[int, int, int] | None:
-        """The best (start, end, edits) of a passage within the band, or None above its limit."""
+    def align(self, data: np.ndarray, passage: int, first: int, begin: int, stop: int) -> tuple[int, int, int] | None:
+        """The best (start, end, edits) of a passage within the band and the text from ``begin``
+        to ``stop``, or None above its limit."""
         wanted, limit = self.passages[passage], self.edits[passage]
         width, n = 2 * (limit + 1) + 1, len(wanted)
-        low, high = max(first, 0), min(first + n + width, len(data))
+        low, high = max(first, begin), min(first + n + width, stop)
         exact = data[low:high].tobytes().find(wanted.tobytes())
         if exact >= 0:
             return low + exact, low + exact + n, 0
@@ -116,20 +124,32 @@ class PassageIndex:
             if cost.min() > limit:  # costs never fall from one byte to the next
                 return None
         best = int(np.argmin(cost))
-        return max(int(start[best]), 0), min(first + best + n, len(data)), int(cost[best])
-
-    def matches(self, data: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """Rows (passage, start, end, edits); of overlapping finds of a passage the best stays."""
-        found: list[tuple[int, int, int, int]] = []
-        for passage, first in self.candidates(data).tolist() if len(self.grams) else []:
-            hit = self.align(data, passage, first)
-            if hit is None:
-                continue
-            if found and found[-1][0] == passage and hit[0] < found[-1][2]:
-                if hit[2] < found[-1][3]:
-                    found[-1] = (passage, *hit)
-            else:
-                found.append((passage, *hit))
+        return min(max(int(start[best]), begin), stop), max(min(first + best + n, stop), begin), int(cost[best])
+
+    def matches(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """Rows (text, passage, start, end, edits); of overlapping finds of a passage the best stays.
+
+        Each text ends one byte before the next of ``offsets``. A band that reaches over several
+        texts is aligned in each of them alone.
+        """
+        found: list[tuple[int, int, int, int, int]] = []
+        last: dict[tuple[int, int], int] = {}
+        for passage, first in self.candidates(data).tolist():
+            n, limit = len(self.passages[passage]), self.edits[passage]
+            reach = np.searchsorted(offsets, [max(first, 0), first + n + 2 * limit + 3])
+            for text in range(max(int(reach[0]) - 1, 0), min(int(reach[1]), len(offsets) - 1)):
+                begin, stop = int(offsets[text]), int(offsets[text + 1]) - 1
+                if min(first + n + 2 * limit + 3, stop) - max(first, begin) < n - limit:
+                    continue  # too short for the passage
+                hit = self.align(data, passage, first, begin, stop)
+                if hit is None:
+                    continue
+                row, before = (text, passage, *hit), last.get((text, passage))
+                if before is None or hit[0] >= found[before][3]:
+                    last[text, passage] = len(found)
+                    found.append(row)
+                elif hit[2] < found[before][4]:
+                    found[before] = row
         return found
 
 
@@ -152,7 +172,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_error: float = 0.1, id
     out = spark.createDataFrame([], schema)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
-        index = share(spark, PassageIndex([(r["item"], r["text"]) for r in own], max_error))
+        index = share(spark, [PassageIndex(q, passages) for q, passages in
+                              cut_passages([(r["item"], r["text"]) for r in own], max_error).items()])
 
         def scan(batches: Iterable[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             known = index.value
@@ -161,14 +182,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_error: float = 0.1, id
                 data, offsets = text_buffer(part.column("text"))
                 data = _lower(np.insert(data, offsets[1:], 255))
                 offsets = offsets + np.arange(len(offsets))
-                found = []
-                for passage, start, end, edits in known.matches(data):
-                    i = int(np.searchsorted(offsets, (start + end) // 2, "right")) - 1
-                    first, last = int(offsets[i]), int(offsets[i + 1]) - 1
-                    found.append((i, passage, max(start, first) - first, min(end, last) - first, edits))
+                found = [(text, passages.items[passage], start - offsets[text], end - offsets[text], edits)
+                         for passages in known for text, passage, start, end, edits in passages.matches(data, offsets)]
                 at = pa.array([f[0] for f in found], pa.int64())
                 yield pa.record_batch(
-                    [part.column("id").take(at), pa.array([known.items[f[1]] for f in found]).cast(item_type),
+                    [part.column("id").take(at), pa.array([f[1] for f in found]).cast(item_type),
                      *(pa.array([f[k] for f in found], pa.int64()) for k in (2, 3, 4))],
                     ["id", "item", "start", "end", "edits"])
 

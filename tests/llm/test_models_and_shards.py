@@ -100,3 +100,36 @@ def test_benchmark_passages_are_found_with_their_edits(spark, items):
         if r["edits"] == 0 and r["item_id"] != 3:
             assert text[r["doc_id"]][r["start"]:r["end"]].decode().lower() == dict(items[:2])[r["item_id"]].lower()
     assert find_leaks(docs, spark.createDataFrame([], "item_id int, text string")).count() == 0
+
+
+def fewest_edits(passage: bytes, text: bytes) -> int:
+    """The least edits with which a passage occurs anywhere in a text."""
+    row = [0] * (len(text) + 1)
+    for i, symbol in enumerate(passage, 1):
+        before, row[0] = row[0], i
+        for j, other in enumerate(text, 1):
+            before, row[j] = row[j], min(before + (symbol != other), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+@pytest.mark.parametrize("max_error", [0.1, 0.3])
+def test_leaks_match_brute_force(spark, max_error):
+    """Made-up passages, whole, edited, and split over the end of one document and the start of the next."""
+    rng = random.Random(11)
+    items = [(i, "".join(rng.choices("abcdefgh ", k=size))) for i, size in enumerate([8, 12, 20, 30, 45, 60])]
+    rows = [(0, None), (1, ""), (2, "ab")]
+    for doc in range(3, 120):
+        letters = list(items[doc % 6][1])
+        for _ in range(rng.randrange(5)):
+            letters[rng.randrange(len(letters))] = rng.choice(["", "z", "yy"])
+        text, half = "".join(letters), len(letters) // 2
+        rows += [(doc, text[half:] + "".join(rng.choices("ijklmn ", k=rng.randrange(40))) + text[:half])] if doc % 3 else [(doc, f"mno {text} kl")]
+    rows += rows[-3:]
+    limit = {i: int(max_error * len(text)) for i, text in items}
+    want = {(doc, i) for doc, text in rows for i, passage in items
+            if fewest_edits(passage.encode(), (text or "").encode()) <= limit[i]}
+    for parts in (1, 7):
+        docs = spark.createDataFrame(rows, SCHEMA).coalesce(1).repartition(parts)
+        found = find_leaks(docs, spark.createDataFrame(items, "item_id int, text string"), max_error).collect()
+        assert {(r["doc_id"], r["item_id"]) for r in found} == want
+        assert all(r["edits"] <= limit[r["item_id"]] for r in found)
