@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import text_buffer, text_slices
-from marquee.llm.hashing import BYTE_VALUES, gram_hash, prefix_sums, span_hash
+from marquee.llm.hashing import BYTE_VALUES, gram_hash, mix, prefix_sums, span_hash
 from marquee.session import work_path
 
 SEGMENT = 1 << 20
@@ -51,9 +51,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def word_symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word."""
+    """A 64-bit hash for each word.
+
+    Every place in a word has a random factor of its own: in words of a thousand bytes the
+    powers of one base can be made to cancel out.
+    """
     starts, ends = word_spans(data, offsets) if len(data) else (offsets[:0], offsets[:0])
-    return span_hash(prefix_sums(BYTE_VALUES[data]), starts, ends), np.searchsorted(starts, offsets)
+    sizes = ends - starts
+    firsts = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(firsts, sizes)
+    values = BYTE_VALUES[data[np.repeat(starts, sizes) + place]] * (mix((place + 1).astype(np.uint64)) | np.uint64(1))
+    sums = np.add.reduceat(values, firsts) if len(starts) else values
+    return mix(sums + sizes.astype(np.uint64)), np.searchsorted(starts, offsets)
 
 
 def _values(symbols: np.ndarray) -> np.ndarray:

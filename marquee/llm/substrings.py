@@ -1,8 +1,8 @@
 """Removal of word passages that an earlier document holds, with an FM-index per shard.
 
 The index of a shard is the Burrows-Wheeler transform of its strings, kept in a wavelet
-matrix of packed bits. Backward search narrows the suffixes that start with a passage one
-word at a time, for all windows of the shard at once.
+matrix of packed bits. The suffixes that start with a passage's last words are looked up;
+backward search then narrows them one word at a time, for all windows of the shard at once.
 """
 
 from __future__ import annotations
@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marquee.llm.batches import text_slices
+from marquee.llm.hashing import gram_hash, mix, prefix_sums
 from marquee.llm.repeats import merged, repeated_spans, word_symbols
 from marquee.llm.suffixes import sort_suffixes
 from marquee.session import unique_name
 
+LOOKED_UP = 16
+
 
 class WaveletMatrix:
     """Rank queries on a sequence of small numbers, one packed bit vector for each bit."""
@@ -55,6 +58,16 @@ class FMIndex:
         self.shift = (np.cumsum(np.bincount(text, minlength=symbols)) - np.bincount(text, minlength=symbols)
                       - self.matrix.place(every, np.zeros(symbols, np.int64)))
 
+    def look_up(self, text: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes that begin with the ``length`` symbols found at each place of the text."""
+        grams = gram_hash(prefix_sums(mix(text.astype(np.uint64) + np.uint64(1))), length)
+        # Suffixes shorter than that differ from all others.
+        named = np.append(grams, np.arange(len(text) - len(grams), dtype=np.uint64))[self.suffixes]
+        first = np.flatnonzero(np.append(True, named[1:] != named[:-1]))
+        group = np.empty(len(text), np.int64)
+        group[self.suffixes] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(text))))
+        return first[group[at]], np.append(first[1:], len(text))[group[at]]
+
     def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put one symbol in front of each pattern; ``low`` to ``high`` are its suffixes."""
         both = self.matrix.place(np.tile(symbols, 2), np.concatenate([low, high])) + np.tile(self.shift[symbols], 2)
@@ -70,12 +83,14 @@ def earlier_words(symbols: np.ndarray, starts: np.ndarray, windows: np.ndarray,
     index = FMIndex(text, length)
     owner = docs[np.searchsorted(strings, index.suffixes, "right") - 1]
     at = np.repeat(strings - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-    low, high, open_ = np.zeros(len(at), np.int64), np.full(len(at), len(text)), np.arange(len(at))
-    for back in reversed(range(length)):
-        low, high = index.extend(text[at[open_] + back], low, high)
+    known, open_ = min(LOOKED_UP, length), np.arange(len(at))
+    low, high = index.look_up(text, at + length - known, known)
+    for back in reversed(range(-1, length - known)):
         # What is left of a window that occurs once, in its own string, occurs nowhere else.
         more = high - low > 1
         low, high, open_ = low[more], high[more], open_[more]
+        if back >= 0:
+            low, high = index.extend(text[at[open_] + back], low, high)
     flags = np.zeros(len(at), bool)
     if len(open_):
         first = np.minimum.reduceat(np.append(owner, owner.max()), np.column_stack([low, high]).ravel())[::2]

@@ -93,3 +93,11 @@ def test_suffix_ranks_are_ordered_and_equal_for_equal_suffixes():
     suffixes = [tuple(text[i:e]) for i, e in enumerate(ends)]
     for i in range(400):
         assert ranks[i] == sum(s < suffixes[i] for s in suffixes)
+
+
+def test_long_words_that_cancel_out_stay_apart(spark):
+    """Two made-up words of 1,024 letters whose letters alternate in opposite Thue-Morse patterns."""
+    words = ["".join("ab"[(i.bit_count() + swap) % 2] for i in range(1024)) for swap in (0, 1)]
+    docs = [(i, " ".join([*(f"w{j}" for j in range(30)), word, *(f"v{j}" for j in range(30))])) for i, word in enumerate(words)]
+    kept = remove_repeated_words(spark.createDataFrame(docs + [(5, docs[1][1])], "doc_id long, text string"), 50).collect()
+    assert {r.doc_id: r.n_removed for r in kept} == {0: 0, 1: 0, 5: 61}
