@@ -10,7 +10,8 @@ could not retract it later.
 
 A message timed more than ``LEAD_MS`` after its arrival (a wrong clock or unit) would push
 the watermark past honest events, so it never enters the stream's state. A second query,
-``run_early_events``, sets such events aside and ``flush_open_windows`` adds their windows.
+``run_early_events``, sets such events aside, unless they are delivered again in time. They are
+added to their windows when these close.
 
 Every emitted row is written to the batch's output folder and upserted into a
 key-value store under ``<user_id>_<window_end_ms>``; both writes are idempotent, so a
@@ -30,12 +31,13 @@ from marquee.functions.decode import decode_play_messages
 from marquee.operators.windows import assign_sliding_windows
 from marquee.plans.plays import EVENT_KEY, MAX_GAP_MS, SLIDE_MS, WINDOW_MS, viewer_store_entries
 from marquee.sinks.kv import KeyValueClient, write_key_values
-from marquee.sources.views import read_if_present
-from marquee.streaming.batches import read_batches, run_available, run_live, write_batch
+from marquee.streaming.batches import batch_folder, read_batches, run_available, run_live, write_batch
 
 VIEWERS_SCHEMA = "window_start_ms BIGINT, window_end_ms BIGINT, user_id BIGINT, avg_gap_ms BIGINT"
 QUARANTINE_SCHEMA = "queue_partition INT, msg_offset BIGINT, arrival_ts TIMESTAMP, value STRING"
 EARLY_SCHEMA = "session STRING, movie_id BIGINT, user_id BIGINT, ts_ms BIGINT"
+WINDOW_KEY = ["window_start_ms", "window_end_ms", "user_id"]
+MEASURES_SCHEMA = "window_start_ms BIGINT, window_end_ms BIGINT, user_id BIGINT, first_ms BIGINT, last_ms BIGINT, n BIGINT"
 DEFAULT_LATE_MS = 4 * 3600 * 1000
 # How far an event may be timed after its arrival, and the earliest time (year 1) a timestamp holds.
 LEAD_MS = 30 * 60 * 1000
@@ -100,6 +102,30 @@ def final_viewers(measures: DataFrame, max_gap_ms: int = MAX_GAP_MS,
             .where(F.col("avg_gap_ms") < max_gap_ms))
 
 
+def _early_measures(spark: SparkSession, early_path: str, window_ms: int, slide_ms: int) -> DataFrame:
+    """Measures of the events set aside under ``early_path`` that never came in time."""
+    early, timely = (read_batches(spark, f"{early_path}/{part}", EARLY_SCHEMA) for part in ("early", "timely"))
+    alone = early.distinct().join(timely, EVENT_KEY, "left_anti")
+    return assign_sliding_windows(alone, "ts_ms", window_ms, slide_ms).groupBy(*WINDOW_KEY).agg(*_measures())
+
+
+def _added_up(measures: DataFrame) -> DataFrame:
+    return measures.groupBy(*WINDOW_KEY).agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("n").alias("n"))
+
+
+def _emit_closed(measures: DataFrame, batch_id: int, out_path: str, store: Callable[[], KeyValueClient] | None,
+                 max_gap_ms: int, early_path: str | None, window_ms: int, slide_ms: int) -> None:
+    """Emit the viewers of closed windows, early events included, and note which of those are settled."""
+    if early_path is not None:
+        early = _early_measures(measures.sparkSession, early_path, window_ms, slide_ms).join(
+            measures.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
+        write_batch(early, f"{early_path}/settled", batch_id)
+        settled = measures.sparkSession.read.schema(MEASURES_SCHEMA).parquet(batch_folder(f"{early_path}/settled", batch_id))
+        measures = _added_up(measures.unionByName(settled))
+    _emit(final_viewers(measures, max_gap_ms), out_path, batch_id, store)
+
+
 def _emit(rows: DataFrame, out_path: str, batch_id: int,
           store: Callable[[], KeyValueClient] | None) -> None:
     folder = write_batch(rows, out_path, batch_id)
@@ -110,21 +136,24 @@ def _emit(rows: DataFrame, out_path: str, batch_id: int,
 
 def _viewers_writer(messages_stream: DataFrame, out_path: str, movie_id: int,
                     store: Callable[[], KeyValueClient] | None, max_gap_ms: int, late_ms: int,
-                    window_ms: int, slide_ms: int):
-    viewers = final_viewers(window_measures(messages_stream, movie_id, window_ms, slide_ms,
-                                            late_ms), max_gap_ms)
-    return (viewers.writeStream.outputMode("append")
-            .foreachBatch(lambda batch, batch_id: _emit(batch, out_path, batch_id, store)))
+                    window_ms: int, slide_ms: int, early_path: str | None):
+    closed = window_measures(messages_stream, movie_id, window_ms, slide_ms, late_ms)
+    return closed.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: _emit_closed(
+        batch, batch_id, out_path, store, max_gap_ms, early_path, window_ms, slide_ms))
 
 
 def run_active_viewers(spark: SparkSession, messages_stream: DataFrame, out_path: str,
                        checkpoint: str, movie_id: int,
                        store: Callable[[], KeyValueClient] | None = None,
                        max_gap_ms: int = MAX_GAP_MS, late_ms: int = DEFAULT_LATE_MS,
-                       window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> StreamingQuery:
-    """Process all available messages, emitting closed windows' viewers in append mode."""
+                       window_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS,
+                       early_path: str | None = None) -> StreamingQuery:
+    """Process all available messages, emitting closed windows' viewers in append mode.
+
+    ``early_path`` is the folder of ``run_early_events``, which must have seen the same messages.
+    """
     writer = _viewers_writer(messages_stream, out_path, movie_id, store, max_gap_ms, late_ms,
-                             window_ms, slide_ms)
+                             window_ms, slide_ms, early_path)
     return run_available(writer, checkpoint)
 
 
@@ -133,10 +162,10 @@ def start_active_viewers(spark: SparkSession, messages_stream: DataFrame, out_pa
                          store: Callable[[], KeyValueClient] | None = None,
                          interval: str = "10 seconds", max_gap_ms: int = MAX_GAP_MS,
                          late_ms: int = DEFAULT_LATE_MS, window_ms: int = WINDOW_MS,
-                         slide_ms: int = SLIDE_MS) -> StreamingQuery:
+                         slide_ms: int = SLIDE_MS, early_path: str | None = None) -> StreamingQuery:
     """Start the viewer job on a live stream with a fixed trigger interval."""
     writer = _viewers_writer(messages_stream, out_path, movie_id, store, max_gap_ms, late_ms,
-                             window_ms, slide_ms)
+                             window_ms, slide_ms, early_path)
     return run_live(writer, checkpoint, interval)
 
 
@@ -170,11 +199,17 @@ def start_play_quarantine(spark: SparkSession, messages_stream: DataFrame, out_p
 
 def run_early_events(spark: SparkSession, messages_stream: DataFrame, out_path: str,
                      checkpoint: str, movie_id: int) -> StreamingQuery:
-    """Append the movie's events that the viewer job leaves out because their time cannot
-    be trusted to drive the watermark to a Parquet folder."""
-    early = (decoded_messages(messages_stream).where("valid")
-             .where((F.col("movie_id") == movie_id) & ~_timely()).select(*EVENT_KEY))
-    return run_available(early.writeStream.format("parquet").option("path", out_path), checkpoint)
+    """Set aside the movie's events that the viewer job leaves out because their time cannot
+    be trusted to drive the watermark, and note which of them come again in time."""
+    def split(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where("NOT timely").select(*EVENT_KEY), f"{out_path}/early", batch_id)
+        early = read_batches(spark, f"{out_path}/early", EARLY_SCHEMA)
+        write_batch(batch.where("timely").select(*EVENT_KEY).join(early, EVENT_KEY, "left_semi"),
+                    f"{out_path}/timely", batch_id)
+
+    events = (decoded_messages(messages_stream).where(F.col("valid") & (F.col("movie_id") == movie_id))
+              .select(*EVENT_KEY, _timely().alias("timely")))
+    return run_available(events.writeStream.foreachBatch(split), checkpoint)
 
 
 def _aggregation_operator(spark: SparkSession, checkpoint: str) -> int:
@@ -194,8 +229,8 @@ def flush_open_windows(spark: SparkSession, checkpoint: str, out_path: str,
     Only for bounded inputs that have been fully processed: the watermark can no
     longer advance, so the state holds exactly the windows append mode has not yet
     emitted. They are read with the state data source and written like any batch.
-    Events that ``run_early_events`` set aside under ``early_path`` join those windows or
-    form their own; a viewer's window that was already emitted is never revised by them.
+    Events that ``run_early_events`` set aside under ``early_path`` join those windows or form
+    their own, unless they were settled when their window closed.
     """
     state = (spark.read.format("statestore")
              .option("operatorId", _aggregation_operator(spark, checkpoint))
@@ -205,12 +240,9 @@ def flush_open_windows(spark: SparkSession, checkpoint: str, out_path: str,
                 .toDF("window", "user_id", "first_ms", "last_ms", "n")
                 .select(*_window_bounds(), "user_id", "first_ms", "last_ms", "n"))
     if early_path is not None:
-        key = ["window_start_ms", "window_end_ms", "user_id"]
-        events = read_if_present(spark, early_path, EARLY_SCHEMA).distinct()
-        early = (assign_sliding_windows(events, "ts_ms", window_ms, slide_ms).groupBy(*key).agg(*_measures())
-                 .join(viewers_output(spark, out_path).select(*key), key, "left_anti"))
-        measures = measures.unionByName(early).groupBy(*key).agg(
-            F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("n").alias("n"))
+        settled = read_batches(spark, f"{early_path}/settled", MEASURES_SCHEMA)
+        early = _early_measures(spark, early_path, window_ms, slide_ms).join(settled, WINDOW_KEY, "left_anti")
+        measures = _added_up(measures.unionByName(early))
     _emit(final_viewers(measures, max_gap_ms), out_path, 10 ** 11, store)
 
 

@@ -128,13 +128,33 @@ def test_times_in_other_units_do_not_close_windows(spark):
     schema = "arrival_ts TIMESTAMP, queue_partition INT, msg_offset BIGINT, value STRING"
     stream = replay_files(spark, src, schema)
     viewers.run_early_events(spark, stream, early, early_ck, 7)
-    viewers.run_active_viewers(spark, stream, out, ck, 7, late_ms=60_000)
+    viewers.run_active_viewers(spark, stream, out, ck, 7, late_ms=60_000, early_path=early)
     viewers.flush_open_windows(spark, ck, out, early_path=early)
     expected = active_viewers(spark.read.schema(schema).parquet(src), 7)
     got = sorted(map(tuple, viewers.viewers_output(spark, out).collect()))
     assert got == sorted(map(tuple, expected.collect())) and len(got) > 8
 
 
+def test_early_events_count_once_and_in_their_window(spark):
+    """Made-up messages: user 1's first event comes an hour early and again in time, user 2's
+    second one only early; both windows close long before the stream ends."""
+    src, out, ck, early, early_ck = (work_path(spark, n) for n in ("fsrc", "fout", "fck", "fearly", "feck"))
+    hour, start = 3_600_000, int(ts(0).timestamp() * 1000) // 60_000 * 60_000 + 3_600_000
+    sent = [(0, 1, start), (0, 2, start + 25_000), (0, 3, start), (hour, 1, start), (hour, 1, start + 25_000), (hour, 2, start),
+            (2 * hour, 4, start + hour), (3 * hour, 4, start + 2 * hour)]
+    write_batches(src, [pd.DataFrame({"arrival_ts": [ts(at // 1000 + 60)], "queue_partition": [0], "msg_offset": [i],
+                                      "value": [f"s::7::{user}::{time}"]}) for i, (at, user, time) in enumerate(sent)])
+    schema = "arrival_ts TIMESTAMP, queue_partition INT, msg_offset BIGINT, value STRING"
+    stream = replay_files(spark, src, schema)
+    viewers.run_early_events(spark, stream, early, early_ck, 7)
+    viewers.run_active_viewers(spark, stream, out, ck, 7, late_ms=60_000, early_path=early)
+    closed = {r.user_id for r in viewers.viewers_output(spark, out).collect()}
+    assert closed == {1, 2, 4}
+    viewers.flush_open_windows(spark, ck, out, early_path=early)
+    got = sorted(map(tuple, viewers.viewers_output(spark, out).collect()))
+    assert got == sorted(map(tuple, active_viewers(spark.read.schema(schema).parquet(src), 7).collect()))
+
+
 def test_window_play_times_stream(spark):
     src, out, ck = (work_path(spark, n) for n in ("wsrc", "wout", "wck"))
     rows = [("s::7::1::20000", 0), ("s::7::1::35000", 1), ("t::7::2::200000", 2)]
