@@ -50,6 +50,23 @@ def distinct_with_next(df: DataFrame, key: Sequence[str], order: Sequence[str],
             .select(*key, *order, F.coalesce("within", "after").alias("next")))
 
 
+def with_latest(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, span: int) -> DataFrame:
+    """Add ``latest``: the last non-null ``value`` of the key's rows up to and including this one.
+
+    ``order`` starts with an integer time and must tell all rows with a value apart; ``span``
+    is the length of a span in its unit. Only each span's last value crosses its borders.
+    """
+    parts, at = [*key, "span"], F.struct(*order)
+    cut = df.withColumn("span", F.floor(F.col(order[0]) / F.lit(span))).repartition(*parts)
+    within = F.last(value, ignorenulls=True).over(
+        Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    earlier = Window.partitionBy(*key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    ends = cut.groupBy(*parts).agg(F.max_by(value, F.when(F.col(value).isNotNull(), at)).alias("end"))
+    before = ends.select(*parts, F.last("end", ignorenulls=True).over(earlier).alias("before"))
+    return (cut.withColumn("within", within).join(before, parts)
+            .select(*df.columns, F.coalesce("within", "before").alias("latest")))
+
+
 def running_totals(df: DataFrame, key: Sequence[str], time: str, value: str, span: int) -> DataFrame:
     """Add ``total``: the sum of ``value`` over the key's rows up to and including this time."""
     parts = [*key, "span"]

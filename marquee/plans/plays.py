@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import mean_gap
+from marquee.functions.columns import mean_gap, parse_integer
 from marquee.functions.decode import decode_play_messages
-from marquee.operators.windows import assign_sliding_windows
+from marquee.operators.windows import assign_sliding_windows, with_latest
 from marquee.session import ensure_checkpoint_dir, unique_name, work_path
 from marquee.sinks.files import flagged_folder, write_flagged
 from marquee.sinks.kv import folder_store, read_folder_store, write_key_values
@@ -31,6 +31,8 @@ DEFAULT_MOVIE_ID = 1193
 WINDOW_MS = 30_000
 SLIDE_MS = 20_000
 MAX_GAP_MS = 10_000
+# Earlier event times were written in another unit.
+YEAR_2000_MS = 946_684_800_000
 EVENT_KEY = ["session", "movie_id", "user_id", "ts_ms"]
 POSITION = ["queue_partition", "msg_offset"]
 
@@ -123,6 +125,26 @@ def play_session_summary(play_log: DataFrame) -> DataFrame:
         F.max("ts_ms").alias("last_ts_ms"))
 
 
+def page_before_viewing(play_log: DataFrame, access_log: DataFrame) -> DataFrame:
+    """For each viewing session, the site page that its user opened last before it began.
+
+    A session starts with its earliest event. A page opened in the same second counts if it is
+    not after the start; of pages opened in one second the smallest id is taken.
+    """
+    starts = (play_events(play_log).where(F.col("ts_ms") >= YEAR_2000_MS)
+              .groupBy("session", "movie_id", "user_id").agg(F.min("ts_ms").alias("start_ms")))
+    opened = (access_log.select("user_id", parse_integer("log_ts").alias("at"), "page_id").where("at IS NOT NULL")
+              .groupBy("user_id", "at").agg(F.min("page_id").alias("page_id")))
+    viewing = F.struct("session", "movie_id", F.col("user_id").alias("viewer"), "start_ms")
+    rows = opened.select("user_id", "at", F.lit(False).alias("starts"), F.struct("page_id", F.col("at").alias("page_ts")).alias("page"),
+                         F.lit(None).alias("viewing")).unionByName(
+        starts.select(F.col("user_id").cast("string").alias("user_id"), F.floor(F.col("start_ms") / 1000).alias("at"),
+                      F.lit(True).alias("starts"), F.lit(None).alias("page"), viewing.alias("viewing")))
+    return (with_latest(rows, ["user_id"], ["at", "starts"], "page", 86_400).where("starts")
+            .select("viewing.session", "viewing.movie_id", F.col("viewing.viewer").alias("user_id"), "viewing.start_ms",
+                    "latest.page_id", "latest.page_ts"))
+
+
 def watch_sessions(play_log: DataFrame, max_gap_ms: int = MAX_GAP_MS,
                    bucket_ms: int = 3_600_000) -> DataFrame:
     """Gap-based watching sessions per (user, movie): consecutive distinct play times
@@ -284,6 +306,10 @@ def run_play_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return play_session_summary(_log(spark, tables_dir))
 
 
+def run_page_before_viewing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_before_viewing(_log(spark, tables_dir), load(spark, tables_dir, "access_log"))
+
+
 def run_watch_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watch_sessions(_log(spark, tables_dir))
 
@@ -378,3 +404,13 @@ FROM s GROUP BY user_id, movie_id, sid
 VIEWER_MINUTES_SQL = f"""
 SELECT movie_id, sum(end_ms - start_ms)::DOUBLE / 60000 AS minutes FROM ({WATCH_SESSIONS_SQL}) GROUP BY movie_id
 """
+
+PAGE_BEFORE_VIEWING_SQL = f"""
+WITH v AS (SELECT session, movie_id, user_id, min(ts_ms) AS start_ms FROM ({PLAY_EVENTS_SQL})
+           WHERE ts_ms >= 946684800000 GROUP BY ALL),
+p AS (SELECT user_id, TRY_CAST(log_ts AS BIGINT) AS page_ts, min(page_id) AS page_id FROM access_log
+      WHERE regexp_full_match(log_ts, '[+-]?[0-9]+') GROUP BY ALL)
+SELECT session, movie_id, v.user_id, start_ms, page_id, page_ts
+FROM v LEFT JOIN p ON p.user_id = CAST(v.user_id AS VARCHAR) AND page_ts * 1000 <= start_ms
+QUALIFY row_number() OVER (PARTITION BY session, movie_id, v.user_id ORDER BY page_ts DESC NULLS LAST) = 1
+"""

@@ -128,6 +128,32 @@ def station_peak_load(log: DataFrame) -> DataFrame:
             .select("station", F.col("top.total").alias("peak"), (-F.col("top.before")).alias("peak_ts")))
 
 
+def travel_companions(log: DataFrame, k: int = 3, span: int = 3600) -> DataFrame:
+    """For each phone the ``k`` phones that spend most seconds with it, at two or more stations.
+
+    Visits are cut at multiples of ``span`` seconds, so only phones at one station in one
+    span are compared, and a busy station is spread over its spans.
+    """
+    visits = station_visits(log).where(F.col("entered") < F.col("left"))
+    first, last = (F.floor(edge / F.lit(span)) for edge in (F.col("entered"), F.col("left") - 1))
+    cut = visits.select("phone", "station", "entered", "left", F.explode(F.sequence(first, last)).alias("span")).select(
+        "phone", "station", "span", F.greatest(F.col("entered"), F.col("span") * span).alias("start"),
+        F.least(F.col("left"), (F.col("span") + 1) * span).alias("end"))
+    a, b = cut.alias("a"), cut.alias("b")
+    seconds = F.least(F.col("a.end"), F.col("b.end")) - F.greatest(F.col("a.start"), F.col("b.start"))
+    met = (a.join(b, (F.col("a.station") == F.col("b.station")) & (F.col("a.span") == F.col("b.span"))
+                  & (F.col("a.phone") < F.col("b.phone")) & (F.col("a.start") < F.col("b.end"))
+                  & (F.col("b.start") < F.col("a.end")))
+            .groupBy(F.col("a.phone").alias("one"), F.col("b.phone").alias("other"), F.col("a.station").alias("station"))
+            .agg(F.sum(seconds).alias("seconds")))
+    pairs = (met.groupBy("one", "other").agg(F.sum("seconds").alias("seconds"), F.count(F.lit(1)).alias("n_stations"))
+                .where("n_stations >= 2"))
+    columns = ["phone", "companion", "seconds", "n_stations"]
+    both = pairs.toDF(*columns).union(pairs.select("other", "one", "seconds", "n_stations"))
+    ranked = top_k_per_group(both, ["phone"], [("seconds", "desc"), ("companion", "asc")], k)
+    return ranked.select("phone", F.col("rank").cast("int").alias("rank"), *columns[1:])
+
+
 # ---------------------------------------------------------------------------------------
 # Runners over a folder of input tables.
 
@@ -164,6 +190,10 @@ def run_phone_station_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phone_station_codes(_log(spark, tables_dir))
 
 
+def run_travel_companions(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return travel_companions(_log(spark, tables_dir), k)
+
+
 def run_station_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_moves(_log(spark, tables_dir))
 
@@ -224,13 +254,16 @@ FROM (SELECT *, lead(station) OVER w AS next_station, lead(ts) OVER w AS next_ts
 WHERE station <> next_station GROUP BY ALL
 """
 
-STATION_PEAK_LOAD_SQL = """
-WITH records AS (SELECT DISTINCT phone, station, ts, status = 1 AS is_entry FROM station_log
-                 WHERE ts IS NOT NULL),
-visits AS (SELECT station, ts AS entered, next_ts AS gone
-           FROM (SELECT *, lead(ts) OVER w AS next_ts, lead(is_entry) OVER w AS next_entry FROM records
-                 WINDOW w AS (PARTITION BY phone, station ORDER BY ts, is_entry))
-           WHERE is_entry AND NOT next_entry),
+VISITS_SQL = """
+SELECT phone, station, ts AS entered, next_ts AS gone
+FROM (SELECT *, lead(ts) OVER w AS next_ts, lead(is_entry) OVER w AS next_entry
+      FROM (SELECT DISTINCT phone, station, ts, status = 1 AS is_entry FROM station_log WHERE ts IS NOT NULL)
+      WINDOW w AS (PARTITION BY phone, station ORDER BY ts, is_entry))
+WHERE is_entry AND NOT next_entry
+"""
+
+STATION_PEAK_LOAD_SQL = f"""
+WITH visits AS ({VISITS_SQL}),
 loads AS (SELECT a.station, a.entered, count(*) AS present
           FROM (SELECT DISTINCT station, entered FROM visits) a
           JOIN visits b ON a.station = b.station AND b.entered <= a.entered AND a.entered < b.gone
@@ -238,3 +271,16 @@ loads AS (SELECT a.station, a.entered, count(*) AS present
 SELECT station, max(present) AS peak, arg_min(entered, (-present, entered)) AS peak_ts
 FROM loads GROUP BY station
 """
+
+TRAVEL_COMPANIONS_SQL = f"""
+WITH visits AS ({VISITS_SQL}),
+met AS (SELECT a.phone, b.phone AS companion, a.station,
+               sum(least(a.gone, b.gone) - greatest(a.entered, b.entered)) AS seconds
+        FROM visits a JOIN visits b ON a.station = b.station AND a.phone <> b.phone
+             AND greatest(a.entered, b.entered) < least(a.gone, b.gone) GROUP BY ALL),
+pairs AS (SELECT phone, companion, CAST(sum(seconds) AS BIGINT) AS seconds, count(*) AS n_stations
+          FROM met GROUP BY ALL HAVING count(*) >= 2)
+SELECT phone, CAST(row_number() OVER (PARTITION BY phone ORDER BY seconds DESC, companion) AS INT) AS rank,
+       companion, seconds, n_stations
+FROM pairs QUALIFY rank <= 3
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from marquee.functions.columns import url_host
 from marquee.plans import access as A
+from marquee.plans import plays as P
 from marquee.plans import stations as S
 from marquee.plans import weblog as WL
 from tests.oracle import assert_same_rows, duck, rows_of
@@ -17,6 +18,8 @@ CASES = [
     (S.run_phone_station_codes, S.PHONE_STATION_CODES_SQL),
     (S.run_station_moves, S.STATION_MOVES_SQL),
     (S.run_station_peak_load, S.STATION_PEAK_LOAD_SQL),
+    (S.run_travel_companions, S.TRAVEL_COMPANIONS_SQL),
+    (P.run_page_before_viewing, P.PAGE_BEFORE_VIEWING_SQL),
     (WL.run_url_hosts, WL.URL_HOSTS_SQL),
     (WL.run_distinct_hosts, WL.DISTINCT_HOSTS_SQL),
     (WL.run_host_hit_counts, WL.HOST_HIT_COUNTS_SQL),
@@ -98,3 +101,26 @@ def test_moves_and_visits_across_days(spark):
     moves = sorted(tuple(r) for r in S.station_moves(log).collect())
     assert moves == [("a", "b", 2, 2, (2 * day + 10 + 8 * day) / 2)]
     assert [tuple(r) for r in S.station_peak_load(log).collect()] == [("a", 2, day)]
+
+
+def test_latest_page_crosses_days(spark):
+    """Made-up visits: a page opened days before, one in the second of the start, and one too late."""
+    day = 86_400
+    at = 20_000 * day
+    plays = spark.createDataFrame([(None, 0, i, f"s{i}::7::{u}::{t}") for i, (u, t) in enumerate(
+        [(1, at * 1000), (2, at * 1000 + 500), (3, at * 1000), (1, (at + 9 * day) * 1000)])],
+        "arrival_ts timestamp, queue_partition int, msg_offset bigint, value string")
+    pages = spark.createDataFrame([("1", str(at - 5 * day), "b"), ("1", str(at - 5 * day), "a"), ("2", str(at), "c"),
+                                   ("2", str(at + 1), "d"), ("3", str(at + 1), "e"), ("03", str(at), "f"), ("3", "x", "g")],
+                                  "user_id string, log_ts string, page_id string")
+    got = {r.session: r.page_id for r in P.page_before_viewing(plays, pages).collect()}
+    assert got == {"s0": "a", "s1": "c", "s2": None, "s3": "a"}
+
+
+def test_companions_meet_over_span_borders(spark):
+    """Made-up phones: p and q meet at two stations for 20 + 5 seconds, r meets them at one only."""
+    rows = [(phone, ts, station, status) for phone, station, entered, gone in
+            [("p", "a", 3590, 3610), ("q", "a", 3500, 9000), ("r", "a", 0, 9000), ("p", "b", 10_000, 10_010), ("q", "b", 10_005, 20_000)]
+            for ts, status in ((entered, 1), (gone, 0))]
+    log = spark.createDataFrame(rows, "phone string, ts bigint, station string, status int")
+    assert sorted(map(tuple, S.travel_companions(log).collect())) == [("p", 1, "q", 25, 2), ("q", 1, "p", 25, 2)]
