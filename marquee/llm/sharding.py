@@ -1,10 +1,10 @@
 """Sharding of a corpus by vector bin packing.
 
 Shards are balanced in bytes, words and rows at once. Documents with equal text form a
-group. Small groups are bundled by hash into parcels, a large one is a parcel of its own,
-and only a group that outweighs a sixteenth of a shard is dealt over several. The number of parcels depends on the number
-of shards only, so placing them is a small job for any corpus: the largest go first, each
-to the shard whose residual capacity has the highest dot product with the parcel.
+group. Small groups are bundled by hash into parcels, a large one is a parcel of its own, and
+only a group that outweighs a whole shard is dealt over several. The number of parcels depends
+on the number of shards only, so placing them is a small job for any corpus: the largest go
+first, each to the shard whose residual capacity has the highest dot product with the parcel.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee.session import work_path
 
 PARCELS_PER_SHARD = 256
+#: Into how many pieces a group is cut for each shard that it fills.
 PIECES_PER_SHARD = 16
 MEASURES = ["size", "words", "rows"]
 #: Weight of each measure in the dot product: equal bytes matter most.
@@ -38,7 +39,7 @@ def pack_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col:
 
     ``size`` is the text's UTF-8 bytes plus ``row_overhead``; a null text counts as empty.
     Slots number the rows of a shard from 0 without gaps. Equal texts share a shard unless
-    they outweigh a sixteenth of one. Repeated rows each get a slot of their own.
+    they outweigh one. Repeated rows each get a slot of their own.
     """
     spark, parcels = docs.sparkSession, shards * PARCELS_PER_SHARD
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -53,7 +54,8 @@ def pack_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col:
     part = F.greatest(*(F.sum(m) / max(total[m] or 0, 1) for m in MEASURES))
     # Groups above one parcel's share: at most ``parcels`` for each measure.
     large = (measured.groupBy("group").agg(part.alias("share")).where(F.col("share") * parcels > 1)
-                     .select("group", F.ceil(F.col("share") * shards * PIECES_PER_SHARD).alias("pieces"))
+                     .select("group", F.when(F.col("share") * shards <= 1, 1).otherwise(
+                         F.ceil(F.col("share") * shards * PIECES_PER_SHARD)).alias("pieces"))
                      .orderBy("group").collect())
     first = parcels + np.concatenate([[0], np.cumsum([r["pieces"] for r in large])]).astype(np.int64)
     dealt = spark.createDataFrame([(r["group"], r["pieces"], int(at)) for r, at in zip(large, first)],

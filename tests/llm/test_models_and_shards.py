@@ -69,8 +69,8 @@ def test_shards_are_balanced_and_slots_gapless(spark):
     groups = defaultdict(list)
     for r in packed:
         groups[text[r["doc_id"]]].append(r)
-    small = [g for g in groups.values() if sum(r["size"] for r in g) < max(sizes) / 20 and len(g) < 10]
-    assert len(small) > 2900 and all(len({r["shard"] for r in g}) == 1 for g in small)
+    fitting = [g for g in groups.values() if sum(r["size"] for r in g) < 0.95 * min(sizes) and len(g) < 0.9 * len(rows) / 8]
+    assert len(fitting) > 2900 and all(len({r["shard"] for r in g}) == 1 for g in fitting)
     assert pack_shards(spark.createDataFrame([], SCHEMA), 8).count() == 0
 
 
