@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.plans.plays import active_viewers
 from marquee.session import work_path
 from marquee.sinks.kv import folder_store, read_folder_store
-from marquee.streaming import people, viewers
+from marquee.streaming import people, switches, viewers
 from marquee.streaming import word_counts as W
 from marquee.streaming.sources import message_lines, replay_files, socket_lines
 
@@ -184,3 +184,26 @@ def test_live_word_count_runs_until_stopped(spark):
     finally:
         query.stop()
     assert [(r.word, r.cnt) for r in W.interval_counts(spark, out).collect()] == [("a", 2)]
+
+
+def test_switches_wait_for_late_events_and_survive_a_restart(spark):
+    """Made-up messages: user 1 goes from film 7 to 8 (seen late) and then 9; user 2 pauses for exactly
+    ten minutes; one message is timed after its arrival, one five hours before it."""
+    src, out, ck = (work_path(spark, n) for n in ("msrc", "mout", "mck"))
+    base, minute = int(ts(0).timestamp() * 1000) // 600_000 * 600_000, 60_000
+    sent = [(1, 1, 7, 0), (6, 1, 7, 5), (14, 1, 9, 14), (20, 1, 8, 10), (20, 1, 7, 5), (20, 2, 7, 10), (21, 2, 7, 20),
+            (22, 3, 7, 23), (22, 3, 7, -300), (40, 1, 9, 19)]
+    rows = [(at, f"s::{movie}::{user}::{base + time * minute}") for at, user, movie, time in sent] + [(60, None), (400, None)]
+    schema = "arrival_ts TIMESTAMP, value STRING"
+    offset = base // 1000 - int(ts(0).timestamp())
+    frames = [pd.DataFrame({"arrival_ts": [ts(offset + 60 * at)], "value": pd.Series([value], dtype="string")})
+              for at, value in rows]
+    write_batches(src + "/a", frames[:5])
+    switches.run_movie_switches(replay_files(spark, src + "/*", schema, 2), out, ck)
+    write_batches(src + "/b", frames[5:])
+    switches.run_movie_switches(replay_files(spark, src + "/*", schema, 2), out, ck)
+    got = {tuple(r[:2]) + tuple(None if r[i] is None else (r[i] - base) // minute if i != 4 else r[i] for i in range(2, 6))
+           for r in switches.movie_switches(spark, out).collect()}
+    assert got == {(1, 7, 0, 5, 8, 10), (1, 8, 10, 10, 9, 14), (1, 9, 14, 19, None, None),
+                   (2, 7, 10, 10, None, None), (2, 7, 20, 20, None, None)}
+    assert switches.movie_switches(spark, out).count() == 5
