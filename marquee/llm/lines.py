@@ -27,6 +27,8 @@ from marquee.llm.batches import text_slices
 from marquee.session import unique_name, work_path
 
 WHITE = b" \t\n\v\f\r"
+# Over how many tasks the documents that hold one very common line are spread.
+SALTS = 16
 
 
 class CuckooFilter:
@@ -100,12 +102,15 @@ def _hashes(keys: pd.Series) -> np.ndarray:
 class LineIndex:
     """Which documents hold which lines, for removing lines held by ``min_docs`` or more.
 
-    ``shards`` splits the keys over tasks; plan about a million distinct keys for each.
+    Keys are split over at least ``shards`` tasks. When a shard would hold more than about
+    ``shard_keys`` distinct keys, the shards are doubled until none does and the filters built anew.
     Lines of fewer than ``min_chars`` code points are never removed. Ids must not be null.
     """
 
-    def __init__(self, spark: SparkSession, shards: int = 64, min_docs: int = 3, min_chars: int = 20):
+    def __init__(self, spark: SparkSession, shards: int = 64, min_docs: int = 3, min_chars: int = 20,
+                 shard_keys: int = 1 << 20):
         self.spark, self.shards, self.min_docs, self.min_chars = spark, shards, min_docs, min_chars
+        self.shard_keys = shard_keys
         self.references: list[str] = []
         self.filters: str | None = None
 
@@ -127,6 +132,19 @@ class LineIndex:
     def _shard(self) -> object:
         return F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int").alias("shard")
 
+    def _grow(self) -> bool:
+        """Double the shards while they hold too many keys; whether the filters must be built anew."""
+        before, keys = self.shards, self.spark.read.parquet(*self.references).agg(F.approx_count_distinct("key")).first()[0]
+        while keys > self.shards * self.shard_keys:
+            self.shards *= 2
+        return self.shards > before
+
+    def _of_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """``rows`` joined to the distinct ``keys``, with the rows of one key spread over tasks."""
+        salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
+        salted = keys.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return rows.withColumn("salt", salt).join(salted, ["key", "salt"]).drop("salt")
+
     def _live(self, rows: DataFrame) -> DataFrame:
         """Rows (key, doc_id) of the reference table that still hold."""
         return rows.groupBy("key", "doc_id").agg(F.sum("change").alias("change")).where("change > 0")
@@ -153,11 +171,13 @@ class LineIndex:
             changes = changes.distinct()
         changes.write.parquet(path)
         new = self.spark.read.parquet(path).withColumn("new", F.lit(1))
-        rows = new
-        if self.references:
-            old = self.spark.read.parquet(*self.references).withColumn("new", F.lit(0))
-            rows = new.unionByName(old.join(new.select("key").distinct(), "key", "left_semi"))
+        rows, earlier = new, list(self.references)
         self.references.append(path)
+        if self._grow():
+            rows, self.filters = self.spark.read.parquet(*self.references).withColumn("new", F.lit(1)), None
+        elif earlier:
+            old = self.spark.read.parquet(*earlier).withColumn("new", F.lit(0))
+            rows = new.unionByName(old.join(new.select("key").distinct(), "key", "left_semi"))
         # Keys whose number of documents crosses the threshold, up or down.
         counts = rows.groupBy("key").agg(F.sum(F.expr("IF(new = 0, change, 0)")).alias("before"),
                                          F.sum("change").alias("after"))
@@ -186,7 +206,7 @@ class LineIndex:
         known = (keys.select(self._shard(), "key").groupBy("shard")
                      .cogroup(self.spark.read.parquet(self.filters).groupBy("shard"))
                      .applyInPandas(probe, "key binary"))
-        references = self.spark.read.parquet(*self.references).join(known, "key", "left_semi")
+        references = self._of_keys(self.spark.read.parquet(*self.references), known)
         live = self._live(references) if len(self.references) > 1 else references
         return (live.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("last_doc"))
                     .where(F.col("n") >= self.min_docs).drop("n"))
@@ -200,7 +220,7 @@ class LineIndex:
         counts, drop = ("n_lines", "n_dropped"), unique_name("drop")
         held = self._held(docs)
         shared = self.shared_lines(held.select("key").distinct())
-        drops = (held.join(shared, "key").where("doc_id <> last_doc").distinct()
+        drops = (self._of_keys(held, shared).where("doc_id <> last_doc").distinct()
                      .groupBy("doc_id").agg(F.collect_list("key").alias(drop)))
         rows = docs.drop(*counts).join(drops, "doc_id", "left")
         out = StructType([f for f in rows.schema.fields if f.name != drop] + [StructField(c, LongType()) for c in counts])

@@ -60,6 +60,19 @@ def test_shared_lines_go_and_return_after_deletion(spark, docs):
     assert cleaned(index, docs.where(~docs.doc_id.isin(*(gone - {9})))) == without_shared_lines(again)
 
 
+def test_line_index_grows_with_its_keys_and_keeps_other_columns(spark, docs):
+    """Repeated rows and made-up columns named like those the index works with."""
+    index, rows = LineIndex(spark, shards=1, shard_keys=8), documents()
+    index.insert(docs.where("doc_id % 2 = 0"))
+    few = index.shards
+    index.insert(docs)
+    assert 1 < few < index.shards
+    named = docs.union(docs).selectExpr("*", "'k' AS key", "doc_id AS salt", "-1 AS n_lines", "0 AS shard", "text AS change")
+    assert cleaned(index, named) == without_shared_lines(rows)
+    kept = index.clean(named)
+    assert kept.count() == 2 * len(rows) and kept.where("key <> 'k' OR salt <> doc_id").count() == 0
+
+
 def test_line_index_of_no_documents(spark):
     index, none = LineIndex(spark, shards=3), spark.createDataFrame([], SCHEMA)
     index.insert(none)
