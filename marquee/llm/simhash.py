@@ -72,7 +72,7 @@ def close_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
     masks = [m - (1 << 64) if m >> 63 else m for m in masks]
     # Few bytes become many rows here, so the number of tasks must not follow from the bytes.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = (distinct.repartition(tasks, "fingerprint").withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
+    met = (distinct.repartition(tasks).withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
                    .groupBy(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"))
                    .agg(F.sort_array(F.collect_list("fingerprint")).alias("near"))
                    .where(F.size("near") > 1))
