@@ -40,13 +40,28 @@ def per_batch(out_path: str, transform: Callable[[DataFrame], DataFrame]
     return handle
 
 
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a query whose state has one partition per core at most.
+
+    Every partition of the state is saved with every micro-batch, however few rows it got.
+    The number is fixed when a checkpoint is first used.
+    """
+    spark, setting = SparkSession.active(), "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(usual), max(2, spark.sparkContext.defaultParallelism))))
+    try:
+        return writer.option("checkpointLocation", checkpoint).start()
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Process everything currently available, then stop (``availableNow``).
 
     Progress is kept in ``checkpoint``; running again on the same checkpoint resumes
     after the last committed batch.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = _start(writer.trigger(availableNow=True), checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -55,5 +70,4 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 def run_live(writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
     """Start a long-running query with a fixed micro-batch interval, e.g. '2 seconds'."""
-    return (writer.option("checkpointLocation", checkpoint)
-            .trigger(processingTime=interval).start())
+    return _start(writer.trigger(processingTime=interval), checkpoint)

@@ -31,7 +31,7 @@ from marquee.functions.decode import decode_play_messages
 from marquee.operators.windows import assign_sliding_windows
 from marquee.plans.plays import EVENT_KEY, MAX_GAP_MS, SLIDE_MS, WINDOW_MS, viewer_store_entries
 from marquee.sinks.kv import KeyValueClient, write_key_values
-from marquee.streaming.batches import batch_folder, read_batches, run_available, run_live, write_batch
+from marquee.streaming.batches import read_batches, run_available, run_live, write_batch
 
 VIEWERS_SCHEMA = "window_start_ms BIGINT, window_end_ms BIGINT, user_id BIGINT, avg_gap_ms BIGINT"
 QUARANTINE_SCHEMA = "queue_partition INT, msg_offset BIGINT, arrival_ts TIMESTAMP, value STRING"
@@ -116,14 +116,23 @@ def _added_up(measures: DataFrame) -> DataFrame:
 
 def _emit_closed(measures: DataFrame, batch_id: int, out_path: str, store: Callable[[], KeyValueClient] | None,
                  max_gap_ms: int, early_path: str | None, window_ms: int, slide_ms: int) -> None:
-    """Emit the viewers of closed windows, early events included, and note which of those are settled."""
-    if early_path is not None:
-        early = _early_measures(measures.sparkSession, early_path, window_ms, slide_ms).join(
-            measures.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
-        write_batch(early, f"{early_path}/settled", batch_id)
-        settled = measures.sparkSession.read.schema(MEASURES_SCHEMA).parquet(batch_folder(f"{early_path}/settled", batch_id))
-        measures = _added_up(measures.unionByName(settled))
-    _emit(final_viewers(measures, max_gap_ms), out_path, batch_id, store)
+    """Emit the viewers of closed windows, early events included, and note which of those are settled.
+
+    The closed windows are kept while they are read twice; else the stream's state would be
+    updated and saved again for each reading.
+    """
+    if early_path is None:
+        _emit(final_viewers(measures, max_gap_ms), out_path, batch_id, store)
+        return
+    closed = measures.persist()
+    try:
+        early = _early_measures(closed.sparkSession, early_path, window_ms, slide_ms).join(
+            closed.select(*WINDOW_KEY), WINDOW_KEY, "left_semi")
+        folder = write_batch(early, f"{early_path}/settled", batch_id)
+        settled = closed.sparkSession.read.schema(MEASURES_SCHEMA).parquet(folder)
+        _emit(final_viewers(_added_up(closed.unionByName(settled)), max_gap_ms), out_path, batch_id, store)
+    finally:
+        closed.unpersist()
 
 
 def _emit(rows: DataFrame, out_path: str, batch_id: int,

@@ -207,3 +207,19 @@ def test_switches_wait_for_late_events_and_survive_a_restart(spark):
     assert got == {(1, 7, 0, 5, 8, 10), (1, 8, 10, 10, 9, 14), (1, 9, 14, 19, None, None),
                    (2, 7, 10, 10, None, None), (2, 7, 20, 20, None, None)}
     assert switches.movie_switches(spark, out).count() == 5
+
+
+def test_state_has_no_more_partitions_than_cores(spark):
+    """Each partition of a stream's state is saved with every batch, so many small ones take most of the time."""
+    src, out, ck = (work_path(spark, n) for n in ("psrc", "pout", "pck"))
+    write_batches(src, [pd.DataFrame({"arrival_ts": [ts(0)], "queue_partition": [0], "msg_offset": [0], "value": ["s::7::1::20000"]})])
+    stream = replay_files(spark, src, "arrival_ts TIMESTAMP, queue_partition INT, msg_offset BIGINT, value STRING")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        viewers.run_active_viewers(spark, stream, out, ck, 7, late_ms=1000)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    state = spark.read.format("state-metadata").load(ck).collect()
+    assert state and all(row.numPartitions <= max(2, spark.sparkContext.defaultParallelism) for row in state)
