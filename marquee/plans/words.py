@@ -94,16 +94,20 @@ def sql_word_count_udaf(spark: SparkSession, lines: DataFrame,
 
     A pandas aggregate receives each group whole, so every token with more than
     ``max_group_rows`` occurrences is first spread over enough hash buckets of its
-    positions to keep each near that size. SQL adds the counts of the buckets.
+    positions to keep each near that size. SQL adds the counts of the buckets. Groups are
+    dealt to tasks of about two such groups' rows, so that none sorts much of a large text.
     """
     register_functions(spark)
     occurrences = lines.select("line_id", F.posexplode(split_tokens("line")).alias("pos", "word"))
+    n_words = lines.agg(F.sum(F.size(split_tokens("line")))).first()[0] or 0
+    tasks = max(-(-n_words // (2 * max_group_rows)), int(spark.conf.get("spark.sql.shuffle.partitions")))
     large = (word_count(lines).where(F.col("cnt") > max_group_rows)
              .select("word", F.ceil(F.col("cnt") / F.lit(max_group_rows)).cast("int").alias("buckets")))
     salted = (occurrences.join(large, "word", "left")
               .select("word", F.when(F.col("buckets").isNull(), F.lit(0).cast("bigint"))
                                .otherwise(F.pmod(F.xxhash64("line_id", "pos"), F.col("buckets")))
-                               .alias("bucket")))
+                               .alias("bucket"))
+              .repartition(tasks, "word", "bucket"))
     view = unique_name("word_occurrences")
     salted.createOrReplaceTempView(view)
     return spark.sql(f"""

@@ -62,3 +62,8 @@ def test_plans_prune_and_shuffle_once(spark, sf0001):
 def test_large_word_groups_are_split_without_changing_counts(spark):
     lines = spark.createDataFrame([(i, "a a b") for i in range(50)], "line_id long, line string")
     assert sorted(words.sql_word_count_udaf(spark, lines, max_group_rows=7).collect()) == [("a", 100), ("b", 50)]
+
+
+def test_word_groups_are_dealt_to_more_tasks_as_the_text_grows(spark):
+    lines = spark.createDataFrame([(i, f"a b w{i}") for i in range(100)], "line_id long, line string")
+    assert ", 30), REPARTITION_BY_NUM" in plan(words.sql_word_count_udaf(spark, lines, max_group_rows=5))
