@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import parse_integer
 from marquee.operators.windows import with_latest
-from marquee.session import ensure_checkpoint_dir
+from marquee.session import work_path
 from marquee.sources.tables import load
 
 PATHS_SCHEMA = "path ARRAY<STRING>, n_users BIGINT, share DOUBLE"
@@ -35,45 +35,63 @@ def _completed(views: DataFrame, paths: DataFrame) -> DataFrame:
     are searched day by day.
     """
     rows = (views.select("user_id", "page_id", F.bitwise_not("ts").alias("countdown"), F.lit(True).alias("is_view"),
-                         "ts", F.lit(None).cast("array<string>").alias("path"))
+                         "ts", F.lit(None).cast("bigint").alias("path_id"))
             .unionByName(paths.select("user_id", "page_id", F.bitwise_not("end_ts").alias("countdown"), F.lit(False).alias("is_view"),
-                                      F.lit(None).cast("bigint").alias("ts"), "path")))
+                                      F.lit(None).cast("bigint").alias("ts"), "path_id")))
     return (with_latest(rows, ["user_id", "page_id"], ["countdown", "is_view"], "ts", DAY_SECONDS)
-            .where(~F.col("is_view")).select("user_id", "path", F.col("latest").alias("end_ts")))
+            .where(~F.col("is_view")).select("user_id", "path_id", F.col("latest").alias("end_ts")))
+
+
+def _candidates(paths: DataFrame) -> DataFrame:
+    """The paths one page longer whose first and last pages both make a path in ``paths``:
+    the path they continue, the page added, and a number of their own."""
+    n = F.size("path") - 1
+    heads = paths.select(F.slice("path", F.lit(1), n).alias("middle"), F.element_at("path", -1).alias("page_id"))
+    tails = paths.select("path_id", "path", F.slice("path", F.lit(2), n).alias("middle"))
+    return tails.join(heads, "middle").select(
+        F.col("path_id").alias("before_id"), "page_id", F.array_append("path", F.col("page_id")).alias("path"),
+        F.monotonically_increasing_id().alias("path_id"))
 
 
 def frequent_page_paths(access_log: DataFrame, min_share: float = 0.02) -> DataFrame:
     """All paths of two or more pages that at least ``min_share`` of all visitors follow.
 
     A page can follow a path if the visitor's last view of it comes later, so visitors are
-    counted from one row per visitor and page. Only for paths that prove frequent are the
-    views themselves searched for the time of completion.
+    counted from one row per visitor and page. Only paths whose parts are frequent are counted,
+    and only for those that prove frequent are the views searched for the time of completion.
     """
     spark = access_log.sparkSession
-    ensure_checkpoint_dir(spark)
-    views = page_views(access_log)
-    n_visitors = views.select("user_id").distinct().count()
+
+    def saved(rows: DataFrame) -> DataFrame:
+        path = work_path(spark, "page_paths")
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
     def frequent(followers: DataFrame, what: str) -> DataFrame:
         counts = followers.groupBy(what).agg(F.count(F.lit(1)).alias("n_users"))
-        return (counts.withColumn("share", F.col("n_users") / F.lit(n_visitors)).where(F.col("share") >= min_share)
-                .checkpoint(eager=True))
+        return counts.withColumn("share", F.col("n_users") / F.lit(n_visitors)).where(F.col("share") >= min_share)
 
+    views = saved(page_views(access_log))
+    n_visitors = views.select("user_id").distinct().count()
     pages = views.groupBy("user_id", "page_id").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    common = frequent(pages, "page_id")
-    views = views.join(common, "page_id", "left_semi").checkpoint(eager=True)
-    pages = pages.join(common, "page_id", "left_semi").checkpoint(eager=True)
+    common = saved(frequent(pages, "page_id").select(
+        "page_id", F.array("page_id").alias("path"), F.monotonically_increasing_id().alias("path_id")))
+    views = views.join(F.broadcast(common.select("page_id")), "page_id", "left_semi")
+    pages = saved(pages.join(F.broadcast(common), "page_id"))
 
-    found = [spark.createDataFrame([], PATHS_SCHEMA)]
-    followed = pages.select("user_id", F.array("page_id").alias("path"), F.col("first_ts").alias("end_ts"))
+    found, paths = [spark.createDataFrame([], PATHS_SCHEMA)], common
+    followed = pages.select("user_id", "path_id", F.col("first_ts").alias("end_ts"))
     while True:
-        longer = (followed.join(pages, "user_id").where(F.col("last_ts") > F.col("end_ts"))
-                  .select("user_id", F.array_append("path", F.col("page_id")).alias("path"), "page_id", "end_ts"))
-        paths = frequent(longer, "path")
+        candidates = saved(_candidates(paths))
+        longer = saved(followed.withColumnRenamed("path_id", "before_id").join(pages.drop("path", "path_id"), "user_id")
+                       .where(F.col("last_ts") > F.col("end_ts"))
+                       .join(F.broadcast(candidates.drop("path")), ["before_id", "page_id"])
+                       .select("user_id", "path_id", "page_id", "end_ts"))
+        paths = saved(frequent(longer, "path_id").join(candidates.select("path_id", "path"), "path_id"))
         if paths.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        found.append(paths)
-        followed = _completed(views, longer.join(paths, "path", "left_semi")).checkpoint(eager=True)
+        found.append(paths.select("path", "n_users", "share"))
+        followed = saved(_completed(views, longer.join(F.broadcast(paths.select("path_id")), "path_id", "left_semi")))
 
 
 def run_frequent_page_paths(spark: SparkSession, tables_dir: str, min_share: float = 0.02) -> DataFrame:

@@ -87,3 +87,9 @@ def test_stays_of_a_period_come_from_saved_summaries(spark):
     assert got[None][0] == 2000 and got[None][3] == 30.0
     assert got[dt.date(1970, 1, 3)] == (1000, 20.0, 20.0, 20.0) and len(got) == 3
     assert max(spark.table(f"{database}.stay_errors").first()) <= 0.01
+
+
+def test_only_paths_with_frequent_parts_are_counted(spark):
+    known = spark.createDataFrame([(0, ["a", "b"]), (1, ["b", "c"]), (2, ["b", "b"])], "path_id long, path array<string>")
+    got = sorted((r.before_id, r.page_id, r.path) for r in paths._candidates(known).collect())
+    assert got == [(0, "b", ["a", "b", "b"]), (0, "c", ["a", "b", "c"]), (2, "b", ["b", "b", "b"]), (2, "c", ["b", "b", "c"])]
