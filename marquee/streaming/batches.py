@@ -7,7 +7,8 @@ output instead of adding to it (exactly-once results from at-least-once executio
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,17 +41,18 @@ def per_batch(out_path: str, transform: Callable[[DataFrame], DataFrame]
     return handle
 
 
-def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a query whose state has one partition per core at most.
+@contextmanager
+def _state_per_core(spark: SparkSession) -> Iterator[None]:
+    """Give the state of streams started and run meanwhile one partition per core at most.
 
     Every partition of the state is saved with every micro-batch, however few rows it got.
     The number is fixed when a checkpoint is first used.
     """
-    spark, setting = SparkSession.active(), "spark.sql.shuffle.partitions"
+    setting = "spark.sql.shuffle.partitions"
     usual = spark.conf.get(setting)
     spark.conf.set(setting, str(min(int(usual), max(2, spark.sparkContext.defaultParallelism))))
     try:
-        return writer.option("checkpointLocation", checkpoint).start()
+        yield
     finally:
         spark.conf.set(setting, usual)
 
@@ -61,8 +63,9 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     Progress is kept in ``checkpoint``; running again on the same checkpoint resumes
     after the last committed batch.
     """
-    query = _start(writer.trigger(availableNow=True), checkpoint)
-    query.awaitTermination()
+    with _state_per_core(SparkSession.active()):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
@@ -70,4 +73,5 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
 
 def run_live(writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
     """Start a long-running query with a fixed micro-batch interval, e.g. '2 seconds'."""
-    return _start(writer.trigger(processingTime=interval), checkpoint)
+    return (writer.option("checkpointLocation", checkpoint)
+            .trigger(processingTime=interval).start())
