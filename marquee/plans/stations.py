@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import signed_time
 from marquee.operators.ranking import top_k_list, top_k_per_group
 from marquee.operators.windows import distinct_with_next, running_totals
+from marquee.session import ensure_checkpoint_dir
 from marquee.sources.tables import load
 
 DWELL_ORDER = [("dwell", "desc"), ("station", "asc")]
@@ -128,30 +129,47 @@ def station_peak_load(log: DataFrame) -> DataFrame:
             .select("station", F.col("top.total").alias("peak"), (-F.col("top.before")).alias("peak_ts")))
 
 
+def numbered(values: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column``, each with a ``number`` that ascends with it.
+
+    The numbers are saved once, since sorting anew may deal out others.
+    """
+    ensure_checkpoint_dir(values.sparkSession)
+    ordered = values.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+    return ordered.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+
+
 def travel_companions(log: DataFrame, k: int = 3, span: int = 3600) -> DataFrame:
     """For each phone the ``k`` phones that spend most seconds with it, at two or more stations.
 
     Visits are cut at multiples of ``span`` seconds, so only phones at one station in one
-    span are compared, and a busy station is spread over its spans.
+    span are compared, and a busy station is spread over its spans. There are far more meetings
+    than visits, so they hold numbers instead of names and are dealt out once, by pair of phones.
     """
-    visits = station_visits(log).where(F.col("entered") < F.col("left"))
+    phones, stations = numbered(log, "phone"), numbered(log, "station")
+    visits = (station_visits(log).where(F.col("entered") < F.col("left"))
+              .join(phones.withColumnRenamed("number", "who"), "phone")
+              .join(stations.withColumnRenamed("number", "place"), "station"))
     first, last = (F.floor(edge / F.lit(span)) for edge in (F.col("entered"), F.col("left") - 1))
-    cut = visits.select("phone", "station", "entered", "left", F.explode(F.sequence(first, last)).alias("span")).select(
-        "phone", "station", "span", F.greatest(F.col("entered"), F.col("span") * span).alias("start"),
+    cut = visits.select("who", "place", "entered", "left", F.explode(F.sequence(first, last)).alias("span")).select(
+        "who", "place", "span", F.greatest(F.col("entered"), F.col("span") * span).alias("start"),
         F.least(F.col("left"), (F.col("span") + 1) * span).alias("end"))
     a, b = cut.alias("a"), cut.alias("b")
     seconds = F.least(F.col("a.end"), F.col("b.end")) - F.greatest(F.col("a.start"), F.col("b.start"))
-    met = (a.join(b, (F.col("a.station") == F.col("b.station")) & (F.col("a.span") == F.col("b.span"))
-                  & (F.col("a.phone") < F.col("b.phone")) & (F.col("a.start") < F.col("b.end"))
+    met = (a.join(b, (F.col("a.place") == F.col("b.place")) & (F.col("a.span") == F.col("b.span"))
+                  & (F.col("a.who") < F.col("b.who")) & (F.col("a.start") < F.col("b.end"))
                   & (F.col("b.start") < F.col("a.end")))
-            .groupBy(F.col("a.phone").alias("one"), F.col("b.phone").alias("other"), F.col("a.station").alias("station"))
-            .agg(F.sum(seconds).alias("seconds")))
+            .select(F.col("a.who").alias("one"), F.col("b.who").alias("other"), F.col("a.place").alias("place"),
+                    seconds.alias("seconds"))
+            .repartition("one", "other").groupBy("one", "other", "place").agg(F.sum("seconds").alias("seconds")))
     pairs = (met.groupBy("one", "other").agg(F.sum("seconds").alias("seconds"), F.count(F.lit(1)).alias("n_stations"))
                 .where("n_stations >= 2"))
-    columns = ["phone", "companion", "seconds", "n_stations"]
-    both = pairs.toDF(*columns).union(pairs.select("other", "one", "seconds", "n_stations"))
-    ranked = top_k_per_group(both, ["phone"], [("seconds", "desc"), ("companion", "asc")], k)
-    return ranked.select("phone", F.col("rank").cast("int").alias("rank"), *columns[1:])
+    columns = ["who", "with", "seconds", "n_stations"]
+    both = pairs.select(F.explode(F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other")))).alias("p"),
+                        "seconds", "n_stations").select("p.*", "seconds", "n_stations").toDF(*columns)
+    ranked = top_k_per_group(both, ["who"], [("seconds", "desc"), ("with", "asc")], k)
+    return (ranked.join(phones.toDF("phone", "who"), "who").join(phones.toDF("companion", "with"), "with")
+            .select("phone", F.col("rank").cast("int").alias("rank"), "companion", "seconds", "n_stations"))
 
 
 # ---------------------------------------------------------------------------------------

@@ -46,3 +46,9 @@ def test_word_count_reads_only_the_line(spark, sf001):
 def test_batch_jobs_stay_in_the_jvm(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_meetings_are_dealt_out_once(spark, sf0001):
+    plan = plan_of(stations.run_travel_companions(spark, sf0001))
+    by_pair = [line for line in plan.splitlines() if "Exchange hashpartitioning(one#" in line]
+    assert len(by_pair) == 1 and "place" not in by_pair[0]
