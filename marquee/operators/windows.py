@@ -34,20 +34,28 @@ def assign_sliding_windows(df: DataFrame, ts_ms: str, size_ms: int, slide_ms: in
               .where(F.col(ts_ms) < F.col(end_col)))
 
 
+def with_span(df: DataFrame, key: Sequence[str], time: str, span: int) -> DataFrame:
+    """Add ``span``, the number of the row's span; rows without a time or a part of their key are left out."""
+    known = " AND ".join(f"{column} IS NOT NULL" for column in (*key, "span"))
+    return df.withColumn("span", F.floor(F.col(time) / F.lit(span))).where(known)
+
+
 def distinct_with_next(df: DataFrame, key: Sequence[str], order: Sequence[str], span: int) -> DataFrame:
     """The distinct (key, order) rows, each with ``next``: the ``order`` columns of the row
     that follows it within its key, or null after the last.
 
-    ``order`` starts with an integer time; ``span`` is the length of a span in its unit.
+    ``order`` starts with an integer time; ``span`` is the length of a span in its unit. Rows
+    without a time or a part of their key are left out. Only a span's last row has its next
+    one elsewhere, so only the first and last rows of spans are dealt out again.
     """
     parts, row = [*key, "span"], F.struct(*order)
-    cut = (df.select(*key, *order, F.floor(F.col(order[0]) / F.lit(span)).alias("span"))
-           .repartition(*parts).distinct())
+    cut = with_span(df.select(*key, *order), key, order[0], span).repartition(*parts).distinct()
     within = F.lead(row).over(Window.partitionBy(*parts).orderBy(*order))
-    after = F.lead("head").over(Window.partitionBy(*key).orderBy("span"))
-    heads = cut.groupBy(*parts).agg(F.min(row).alias("head")).select(*parts, after.alias("after"))
-    return (cut.withColumn("within", within).join(heads, parts)
-            .select(*key, *order, F.coalesce("within", "after").alias("next")))
+    inside = cut.select(*key, *order, within.alias("next")).where("next IS NOT NULL")
+    after = F.lead("head").over(Window.partitionBy(*key).orderBy("head"))
+    last = (cut.groupBy(*parts).agg(F.min(row).alias("head"), F.max(row).alias("tail"))
+            .select(*key, "tail.*", after.alias("next")))
+    return inside.union(last)
 
 
 def with_latest(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, span: int) -> DataFrame:

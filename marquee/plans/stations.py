@@ -148,15 +148,17 @@ def travel_companions(log: DataFrame, k: int = 3, span: int = 3600) -> DataFrame
     """
     phones, stations = numbered(log, "phone"), numbered(log, "station")
     visits = (station_visits(log).where(F.col("entered") < F.col("left"))
-              .join(phones.withColumnRenamed("number", "who"), "phone")
-              .join(stations.withColumnRenamed("number", "place"), "station"))
+              .join(stations.withColumnRenamed("number", "place"), "station")
+              .join(phones.withColumnRenamed("number", "who"), "phone"))
     first, last = (F.floor(edge / F.lit(span)) for edge in (F.col("entered"), F.col("left") - 1))
     cut = visits.select("who", "place", "entered", "left", F.explode(F.sequence(first, last)).alias("span")).select(
-        "who", "place", "span", F.greatest(F.col("entered"), F.col("span") * span).alias("start"),
+        "who", "place", F.greatest(F.col("entered"), F.col("span") * span).alias("start"),
         F.least(F.col("left"), (F.col("span") + 1) * span).alias("end"))
     a, b = cut.alias("a"), cut.alias("b")
     seconds = F.least(F.col("a.end"), F.col("b.end")) - F.greatest(F.col("a.start"), F.col("b.start"))
-    met = (a.join(b, (F.col("a.place") == F.col("b.place")) & (F.col("a.span") == F.col("b.span"))
+    # The start of a cut visit tells its span, so no column for it is dealt out.
+    own, other = (F.floor(F.col(start) / F.lit(span)) for start in ("a.start", "b.start"))
+    met = (a.join(b, (F.col("a.place") == F.col("b.place")) & (own == other)
                   & (F.col("a.who") < F.col("b.who")) & (F.col("a.start") < F.col("b.end"))
                   & (F.col("b.start") < F.col("a.end")))
             .select(F.col("a.who").alias("one"), F.col("b.who").alias("other"), F.col("a.place").alias("place"),

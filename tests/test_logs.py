@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.functions.columns import url_host
+from marquee.operators.windows import distinct_with_next
 from marquee.plans import access as A
 from marquee.plans import plays as P
 from marquee.plans import stations as S
@@ -103,6 +104,16 @@ def test_moves_and_visits_across_days(spark):
     assert [tuple(r) for r in S.station_peak_load(log).collect()] == [("a", 2, day)]
 
 
+def test_next_rows_skip_repeats_and_unknown_keys(spark):
+    """Made-up records in spans of ten: repeats, an empty span, times below zero, and rows without key, time or value."""
+    rows = [("p", -1, 1), ("p", 0, 1), ("p", 0, None), ("p", 9, 1), ("p", 35, 2), ("q", 3, 1), (None, 1, 1), (None, 2, 1), ("p", None, 1)]
+    found = distinct_with_next(spark.createDataFrame(rows * 2, "phone string, ts bigint, status int"), ["phone"], ["ts", "status"], 10)
+    got = {(r.phone, r.ts, r.status): r.next and tuple(r.next) for r in found.collect()}
+    assert found.count() == len(got)
+    assert got == {("p", -1, 1): (0, None), ("p", 0, None): (0, 1), ("p", 0, 1): (9, 1), ("p", 9, 1): (35, 2),
+                   ("p", 35, 2): None, ("q", 3, 1): None}
+
+
 def test_latest_page_crosses_days(spark):
     """Made-up visits: a page opened days before, one in the second of the start, and one too late."""
     day = 86_400

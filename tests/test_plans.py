@@ -52,3 +52,15 @@ def test_meetings_are_dealt_out_once(spark, sf0001):
     plan = plan_of(stations.run_travel_companions(spark, sf0001))
     by_pair = [line for line in plan.splitlines() if "Exchange hashpartitioning(one#" in line]
     assert len(by_pair) == 1 and "place" not in by_pair[0]
+
+
+def final_plan_of(df) -> str:
+    df.collect()
+    return plan_of(df).split("== Initial Plan ==")[0]
+
+
+def test_visits_deal_out_the_log_once(spark, sf0001):
+    plan = final_plan_of(stations.station_visits(stations._log(spark, sf0001)))
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(phone#" in line and "span#" in line]
+    assert len([line for line in dealt if "ReusedExchange" not in line]) == 1
+    assert plan.count("FileScan") == 1 and "Join" not in plan
