Shuffle arrivals and departures once in station_peak_load

Symptom: On 9 MB of station log station_peak_load wrote 142 MB of shuffle data and read 228 MB.
Evidence: Arrivals and departures were shuffled by station and second, then again by station and day, and both a second time for the sums of each day, whose branch had other columns and filters.
Fix: running_totals shuffles them once by station and day, adds up those of one second there, and takes the sums of each day from the same shuffle. It now returns one row per key and time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 380 s, shuffle 1.63 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 780 -> 839 MB; at 6 GB of input CPU 2408 -> 1521 s, shuffle 9.78 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.53 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 1393 -> 1813 MB; with hot keys, at 1 GB of input CPU 552 -> 448 s, shuffle 1.63 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.09 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 780 -> 839 MB.

@@ -76,12 +76,16 @@ def with_latest(df: DataFrame, key: Sequence[str], order: Sequence[str], value:
 
 
 def running_totals(df: DataFrame, key: Sequence[str], time: str, value: str, span: int) -> DataFrame:
-    """Add ``total``: the sum of ``value`` over the key's rows up to and including this time."""
+    """For each ``key`` and ``time``, the sum of its ``value`` and the ``total`` up to and including it.
+
+    Rows without a time or a part of their key are left out. All others are dealt out once, by key and span.
+    """
     parts = [*key, "span"]
-    cut = df.withColumn("span", F.floor(F.col(time) / F.lit(span))).repartition(*parts)
+    cut = (with_span(df.select(*key, time, value), key, time, span).repartition(*parts)
+           .groupBy(*parts, time).agg(F.sum(value).alias(value)))
     within = F.sum(value).over(Window.partitionBy(*parts).orderBy(time))
     earlier = Window.partitionBy(*key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     sums = (cut.groupBy(*parts).agg(F.sum(value).alias("whole"))
             .select(*parts, F.coalesce(F.sum("whole").over(earlier), F.lit(0)).alias("before")))
     return (cut.withColumn("within", within).join(sums, parts)
-            .select(*df.columns, (F.col("before") + F.col("within")).alias("total")))
+            .select(*key, time, value, (F.col("before") + F.col("within")).alias("total")))

@@ -121,8 +121,7 @@ def station_peak_load(log: DataFrame) -> DataFrame:
     """
     edges = F.array(F.struct(F.col("entered").alias("ts"), F.lit(1).alias("step")),
                     F.struct(F.col("left").alias("ts"), F.lit(-1).alias("step")))
-    steps = (station_visits(log).select("station", F.inline(edges))
-             .groupBy("station", "ts").agg(F.sum("step").alias("step")))
+    steps = station_visits(log).select("station", F.inline(edges))
     top = F.max(F.struct("total", (-F.col("ts")).alias("before")))
     return (running_totals(steps, ["station"], "ts", "step", DAY_SECONDS)
             .groupBy("station").agg(top.alias("top"))

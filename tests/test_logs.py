@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.functions.columns import url_host
-from marquee.operators.windows import distinct_with_next
+from marquee.operators.windows import distinct_with_next, running_totals
 from marquee.plans import access as A
 from marquee.plans import plays as P
 from marquee.plans import stations as S
@@ -114,6 +114,13 @@ def test_next_rows_skip_repeats_and_unknown_keys(spark):
                    ("p", 35, 2): None, ("q", 3, 1): None}
 
 
+def test_totals_run_on_over_spans(spark):
+    """Made-up steps in spans of ten: several at one time, an empty span, and rows without key or time."""
+    rows = [("a", -3, 2), ("a", 4, 1), ("a", 4, 1), ("a", 4, -1), ("a", 9, 5), ("a", 31, -4), ("b", 4, 7), (None, 4, 1), ("a", None, 1)]
+    found = running_totals(spark.createDataFrame(rows, "station string, ts bigint, step int"), ["station"], "ts", "step", 10)
+    assert sorted(map(tuple, found.collect())) == [("a", -3, 2, 2), ("a", 4, 1, 3), ("a", 9, 5, 8), ("a", 31, -4, 4), ("b", 4, 7, 7)]
+
+
 def test_latest_page_crosses_days(spark):
     """Made-up visits: a page opened days before, one in the second of the start, and one too late."""
     day = 86_400

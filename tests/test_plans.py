@@ -64,3 +64,10 @@ def test_visits_deal_out_the_log_once(spark, sf0001):
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(phone#" in line and "span#" in line]
     assert len([line for line in dealt if "ReusedExchange" not in line]) == 1
     assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_station_loads_deal_out_visits_once(spark, sf0001):
+    plan = final_plan_of(stations.station_peak_load(stations._log(spark, sf0001)))
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(station#" in line and "ReusedExchange" not in line]
+    assert len([line for line in dealt if "REPARTITION_BY_COL" in line]) == 1
+    assert not [line for line in dealt if ", ts#" in line]
